@@ -7,6 +7,7 @@ outside a cluster (tests, local runs) set one, and only when it is unset.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,14 +48,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged writes.
 
     Taken from the running context or the ``spark.checkpoint.dir`` setting.
-    Raises when neither is set: on a cluster this must be a shared store,
-    never a machine-local folder.
+    Only a local session (``local[...]`` master) with neither set gets a
+    fresh folder of its own; on a cluster an unset folder is an error,
+    since a machine-local folder would not survive an executor loss.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and spark.sparkContext.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="ledgerlens-checkpoints-")
+            spark.conf.set("spark.checkpoint.dir", root)
         if root:
             spark.sparkContext.setCheckpointDir(root)
+            root = spark.sparkContext.getCheckpointDir() or root
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder")

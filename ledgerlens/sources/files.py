@@ -34,12 +34,13 @@ def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     parent = root.rsplit("/", 1)[0]
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .option("ignoreCorruptFiles", "false").load(root))
-    rel = F.regexp_replace(F.regexp_replace("path", r"^file:", ""), "^" + _quote(parent) + "/", "")
+    rel = F.regexp_replace(F.regexp_replace("path", r"^file:", ""), "^" + regex_quote(parent) + "/", "")
     return files.select(rel.alias("path"), F.col("modificationTime").alias("modification_time"),
                         "length", "content")
 
 
-def _quote(text: str) -> str:
+def regex_quote(text: str) -> str:
+    """Escape regular-expression characters in ``text``."""
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in text)
 
 
