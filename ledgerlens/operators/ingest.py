@@ -70,23 +70,31 @@ def ingest_status(sheet_cells: DataFrame, metadata: DataFrame, mapping: DataFram
                   headers: DataFrame,
                   required_columns: Sequence[str] = n.REQUIRED_COLUMNS,
                   required_metadata: Sequence[str] = n.REQUIRED_METADATA) -> DataFrame:
-    """Per raw sheet: status, unmapped required columns, headers, mapping and missing metadata."""
+    """Per raw sheet: status, unmapped required columns, headers, mapping and missing metadata.
+
+    A sheet is held back (needs_input) when a required column is neither
+    mapped nor blanked on purpose, or when required metadata is missing;
+    other missing metadata is reported without holding the sheet back.
+    """
     sheets = sheet_cells.groupBy("statement_id", "company", "batch_id", "file", "sheet").agg(
         F.max(F.col("error")).alias("error"))
     maps = mapping_struct(mapping)
     req = F.array(*[F.lit(c) for c in required_columns])
+    reported = list(dict.fromkeys([*n.EXPECTED_METADATA, *required_metadata]))
     missing_meta = F.filter(
-        F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in required_metadata]),
+        F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in reported]),
         lambda x: x.isNotNull())
+    blocking = F.array(*[F.lit(c) for c in required_metadata])
     out = (sheets.join(headers.select("statement_id", "header_row", "header"), "statement_id", "left")
            .join(maps, "statement_id", "left")
-           .join(metadata.select("statement_id", *required_metadata), "statement_id", "left")
+           .join(metadata.select("statement_id", *reported), "statement_id", "left")
            .withColumn("unmapped_columns",
                        F.array_except(req, F.coalesce("decided", F.array().cast("array<string>"))))
            .withColumn("missing_metadata", missing_meta))
     status = (F.when(F.col("error").isNotNull(), F.lit(STATUS_UNREADABLE))
               .when(F.col("header_row").isNull(), F.lit(STATUS_NO_HEADER))
-              .when((F.size("unmapped_columns") > 0) | (F.size("missing_metadata") > 0),
+              .when((F.size("unmapped_columns") > 0)
+                    | F.arrays_overlap("missing_metadata", blocking),
                     F.lit(STATUS_NEEDS_INPUT))
               .otherwise(F.lit(STATUS_READY)))
     return out.select(

@@ -41,7 +41,11 @@ PREAMBLE_LABELS = {
 }
 PREAMBLE_FIELDS = ["own_name", "own_account", "own_bank", "currency", "start_date", "end_date",
                    "opening_balance", "generated_on"]
-REQUIRED_METADATA = ["own_name", "own_account", "own_bank", "currency", "start_date", "end_date"]
+# Metadata a statement should carry; the status table reports each missing one.
+EXPECTED_METADATA = ["own_name", "own_account", "own_bank", "currency", "start_date", "end_date"]
+# Metadata without which a sheet is held back: the account identifies the
+# statement and the period bounds every check on it.
+REQUIRED_METADATA = ["own_account", "start_date", "end_date"]
 
 # Source headers that map to each ledger column by exact equality.
 COLUMN_SYNONYMS = {

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import ingest as ig
 from ledgerlens.operators import normalize as n
 from ledgerlens.operators import verify as v
+from ledgerlens.schemas import LEDGER
 from ledgerlens.session import scratch_path
 from ledgerlens.sources.sinks import replace_statements
 from ledgerlens.sources.tables import load
@@ -94,7 +95,7 @@ def ingest_statement_batch(spark: SparkSession, base: str, out_dir: str | None =
     parts["rejects"].write.mode("overwrite").parquet(f"{out}/rejects")
     parts["statements"].write.mode("overwrite").parquet(f"{out}/statements")
     replace_statements(spark, parts["ledger"], f"{out}/ledger")
-    ledger = spark.read.parquet(f"{out}/ledger")
+    ledger = spark.read.schema(LEDGER).parquet(f"{out}/ledger")
     rows = ledger.groupBy("statement_id").agg(F.count(F.lit(1)).alias("n_ledger_rows"))
     rejects = spark.read.parquet(f"{out}/rejects").groupBy("statement_id").agg(
         F.count(F.lit(1)).alias("n_rejected"))
@@ -109,6 +110,6 @@ def ingest_and_verify_batch(spark: SparkSession, base: str, out_dir: str | None
     """Ingest a batch of raw sheets, then run the verification report on what was saved."""
     out = out_dir or scratch_path(spark, "ingest-verify")
     ingest_statement_batch(spark, base, out)
-    ledger = spark.read.parquet(f"{out}/ledger")
+    ledger = spark.read.schema(LEDGER).parquet(f"{out}/ledger")
     statements = spark.read.parquet(f"{out}/statements")
     return v.verification_report(ledger, statements, load(spark, base, "company_aliases"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.operators.ingest import ingest
 from ledgerlens.schemas import STATEMENTS
@@ -26,6 +27,14 @@ LANDING_REQUIRED_COLUMNS = ("txn_date", "counterparty", "memo", "inflow", "outfl
 LANDING_REQUIRED_METADATA = ("own_account", "start_date", "end_date")
 LANDING_SHEET = "csv"
 
+# The fixed schema of Spark's binary file source.
+BINARY_FILE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modificationTime", T.TimestampType()),
+    T.StructField("length", T.LongType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 
 def landing_sheets(files: DataFrame) -> DataFrame:
     """Raw sheet rows of the kept files, one delivery per company and file name (the latest)."""
@@ -76,7 +85,8 @@ def ingest_landing_stream(spark: SparkSession, landing_root: str, store: str, st
     """Start (or resume) the landing ingest; with ``trigger_once`` process what is there and stop."""
     root = landing_root.rstrip("/")
     parent = root.rsplit("/", 1)[0]
-    reader = (spark.readStream.format("binaryFile").option("recursiveFileLookup", "true"))
+    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+              .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.load(root)
