@@ -129,27 +129,35 @@ def project_ledger(sheet_cells: DataFrame, mapping: DataFrame, metadata: DataFra
     def cell(c):
         return n.standard_text(F.get(F.col("cells"), F.col(f"pos_{c}") - 1))
 
-    signed = F.col("pos_inflow").isNotNull() & (F.col("pos_inflow") == F.col("pos_outflow"))
-    inflow_amt = n.standard_amount(cell("inflow"))
-    outflow_amt = n.standard_amount(cell("outflow"))
-    typed = body.select(
-        "statement_id", "company", "batch_id", "sheet_row",
-        n.standard_date(cell("txn_date")).alias("txn_date"),
-        cell("txn_time").alias("txn_time"),
-        F.coalesce("meta_name", F.lit(None).cast("string")).alias("own_name"),
+    # Three projections, so each parsed value is computed once and the
+    # generated code of one stage stays small.
+    texts = body.select(
+        "statement_id", "company", "batch_id", "sheet_row", "meta_name", "meta_account",
+        "meta_bank", F.get(F.col("cells"), 0).alias("first_cell"),
+        (F.col("pos_inflow").isNotNull() & (F.col("pos_inflow") == F.col("pos_outflow")))
+        .alias("signed"),
+        *[cell(c).alias(f"t_{c}") for c in n.MAPPED_COLUMNS])
+    parsed = texts.select(
+        "*", n.standard_date(F.col("t_txn_date")).alias("txn_date"),
+        n.standard_amount(F.col("t_inflow")).alias("in_amt"),
+        n.standard_amount(F.col("t_outflow")).alias("out_amt"),
+        n.standard_amount(F.col("t_balance")).alias("balance"))
+    signed = F.col("signed")
+    typed = parsed.select(
+        "statement_id", "company", "batch_id", "sheet_row", "txn_date",
+        F.col("t_txn_time").alias("txn_time"),
+        F.col("meta_name").alias("own_name"),
         F.col("meta_account").alias("own_account"),
         F.col("meta_bank").alias("own_bank"),
-        cell("counterparty").alias("counterparty"),
-        cell("counterparty_account").alias("counterparty_account"),
-        cell("txn_type").alias("txn_type"),
-        cell("memo").alias("memo"),
-        F.when(signed, F.when(inflow_amt > 0, inflow_amt).otherwise(F.lit(0)))
-        .otherwise(inflow_amt).cast("decimal(20,2)").alias("inflow"),
-        F.when(signed, F.when(inflow_amt < 0, -inflow_amt).otherwise(F.lit(0)))
-        .otherwise(outflow_amt).cast("decimal(20,2)").alias("outflow"),
-        n.standard_amount(cell("balance")).alias("balance"),
-        cell("category").alias("category"),
-        F.get(F.col("cells"), 0).alias("first_cell"))
+        F.col("t_counterparty").alias("counterparty"),
+        F.col("t_counterparty_account").alias("counterparty_account"),
+        F.col("t_txn_type").alias("txn_type"),
+        F.col("t_memo").alias("memo"),
+        F.when(signed, F.when(F.col("in_amt") > 0, F.col("in_amt")).otherwise(F.lit(0)))
+        .otherwise(F.col("in_amt")).cast("decimal(20,2)").alias("inflow"),
+        F.when(signed, F.when(F.col("in_amt") < 0, -F.col("in_amt")).otherwise(F.lit(0)))
+        .otherwise(F.col("out_amt")).cast("decimal(20,2)").alias("outflow"),
+        "balance", F.col("t_category").alias("category"), "first_cell")
     rejects = (typed.where(F.col("txn_date").isNull())
                .select("statement_id", "company", "batch_id", "sheet_row", "first_cell",
                        F.lit("no valid transaction date").alias("reason")))
@@ -177,11 +185,13 @@ def ingest(sheet_cells: DataFrame, mapping_rules: DataFrame, aliases: DataFrame,
     Only sheets whose status is ready reach the ledger and statements;
     the others are listed in the status table with what they lack.
     """
-    headers = n.detect_headers(sheet_cells)
-    metadata = sheet_metadata(sheet_cells, aliases, statements, headers)
-    mapping = n.map_columns(sheet_cells, mapping_rules, headers)
+    # Per-sheet tables are small and feed several steps: each is computed
+    # once and stored in the checkpoint folder, which also cuts the lineage.
+    headers = n.detect_headers(sheet_cells).checkpoint()
+    metadata = sheet_metadata(sheet_cells, aliases, statements, headers).checkpoint()
+    mapping = n.map_columns(sheet_cells, mapping_rules, headers).checkpoint()
     status = ingest_status(sheet_cells, metadata, mapping, headers,
-                           required_columns, required_metadata)
+                           required_columns, required_metadata).checkpoint()
     ready = status.where(F.col("status") == STATUS_READY).select("statement_id")
     ledger, rejects = project_ledger(sheet_cells, mapping, metadata, headers)
     ledger = ledger.join(ready, "statement_id", "left_semi")

@@ -288,49 +288,68 @@ def _month_start(y: Column, m: Column) -> Column:
     return F.when(valid, F.try_to_date(text, "yyyy-MM-dd"))
 
 
-def period_from_file_name(name: Column) -> tuple[Column, Column]:
-    """(start, end) of the period a file name spells, or NULLs.
+def _period_parts(name: Column) -> tuple[Column, Column, Column]:
+    """Year, first digit group and second digit group of a file name's period."""
+    return (F.regexp_extract(name, _PERIOD_RE, 1), F.regexp_extract(name, _PERIOD_RE, 2),
+            F.regexp_extract(name, _PERIOD_RE, 4))
 
-    Shapes: YYYY; YYYYMM; YYYYMM-YYYYMM; YYYYMM-MM or YYYYMM-M.
-    """
-    y = F.regexp_extract(name, _PERIOD_RE, 1)
-    a = F.regexp_extract(name, _PERIOD_RE, 2)
-    b = F.regexp_extract(name, _PERIOD_RE, 4)
+
+def _period_months(y: Column, a: Column, b: Column) -> tuple[Column, Column]:
+    """First day of the first month and of the last month a name spells, or NULL."""
     yi = y.cast("int")
     ai = F.when(F.length(a) == 2, a.cast("int"))
     start = (F.when(y == "", None)
              .when((a == "") & (b == ""), _month_start(yi, F.lit(1)))
              .when(F.length(a) == 2, _month_start(yi, ai)))
-    end_month_start = (F.when(y == "", None)
-                       .when((a == "") & (b == ""), _month_start(yi, F.lit(12)))
-                       .when((F.length(a) == 2) & (b == ""), _month_start(yi, ai))
-                       .when((F.length(a) == 2) & (F.length(b) == 6)
-                             & F.substring(b, 1, 4).rlike("^(199[0-9]|20[0-9]{2})$"),
-                             _month_start(F.substring(b, 1, 4).cast("int"),
-                                          F.substring(b, 5, 2).cast("int")))
-                       .when((F.length(a) == 2) & F.length(b).between(1, 2),
-                             _month_start(yi, b.cast("int"))))
-    end = F.last_day(end_month_start)
+    last = (F.when(y == "", None)
+            .when((a == "") & (b == ""), _month_start(yi, F.lit(12)))
+            .when((F.length(a) == 2) & (b == ""), _month_start(yi, ai))
+            .when((F.length(a) == 2) & (F.length(b) == 6)
+                  & F.substring(b, 1, 4).rlike("^(199[0-9]|20[0-9]{2})$"),
+                  _month_start(F.substring(b, 1, 4).cast("int"), F.substring(b, 5, 2).cast("int")))
+            .when((F.length(a) == 2) & F.length(b).between(1, 2), _month_start(yi, b.cast("int"))))
+    return start, last
+
+
+def _period_bounds(start: Column, last_month: Column) -> tuple[Column, Column]:
+    end = F.last_day(last_month)
     ok = start.isNotNull() & end.isNotNull() & (start <= end)
     return F.when(ok, start), F.when(ok, end)
 
 
+def period_from_file_name(name: Column) -> tuple[Column, Column]:
+    """(start, end) of the period a file name spells, or NULLs.
+
+    Shapes: YYYY; YYYYMM; YYYYMM-YYYYMM; YYYYMM-MM or YYYYMM-M.
+    """
+    return _period_bounds(*_period_months(*_period_parts(name)))
+
+
 def infer_period(sheet_cells: DataFrame, preamble: DataFrame | None = None,
                  headers: DataFrame | None = None) -> DataFrame:
-    """Statement period from the preamble when both bounds parse, else from the file name."""
+    """Statement period from the preamble when both bounds parse, else from the file name.
+
+    Written as successive projections (parts, months, bounds) so each
+    parsed piece is computed once.
+    """
     headers = headers if headers is not None else detect_headers(sheet_cells)
     preamble = preamble if preamble is not None else extract_preamble(sheet_cells, headers)
-    p = (headers.select("statement_id", file_name_of().alias("file_name"))
+    y, a, b = _period_parts(file_name_of())
+    p = (headers.select("statement_id", y.alias("y"), a.alias("a"), b.alias("b"))
          .join(preamble.select("statement_id", "start_date", "end_date"), "statement_id", "left")
-         .withColumn("ps", parse_date_text(F.col("start_date")))
-         .withColumn("pe", parse_date_text(F.col("end_date"))))
-    fs, fe = period_from_file_name(F.col("file_name"))
+         .select("statement_id", "y", "a", "b",
+                 parse_date_text(F.col("start_date")).alias("ps"),
+                 parse_date_text(F.col("end_date")).alias("pe")))
+    first, last = _period_months(F.col("y"), F.col("a"), F.col("b"))
+    p = p.select("statement_id", "ps", "pe", first.alias("first_month"), last.alias("last_month"))
+    fs, fe = _period_bounds(F.col("first_month"), F.col("last_month"))
+    p = p.select("statement_id", "ps", "pe", fs.alias("fs"), fe.alias("fe"))
     from_pre = F.col("ps").isNotNull() & F.col("pe").isNotNull()
     return p.select(
         "statement_id",
-        F.when(from_pre, F.col("ps")).otherwise(fs).alias("start_date"),
-        F.when(from_pre, F.col("pe")).otherwise(fe).alias("end_date"),
-        F.when(from_pre, F.lit("preamble")).when(fs.isNotNull(), F.lit("file_name"))
+        F.when(from_pre, F.col("ps")).otherwise(F.col("fs")).alias("start_date"),
+        F.when(from_pre, F.col("pe")).otherwise(F.col("fe")).alias("end_date"),
+        F.when(from_pre, F.lit("preamble")).when(F.col("fs").isNotNull(), F.lit("file_name"))
         .alias("period_source"))
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import cashflow as cf
 from ledgerlens.operators import classify as c
-from ledgerlens.session import scratch_path
+from ledgerlens.session import checkpoint_root, scratch_path
 from ledgerlens.sources.sinks import replace_statements
 from ledgerlens.sources.tables import load
 
@@ -23,18 +26,18 @@ def label_by_keywords(spark: SparkSession, base: str, store: str | None = None)
     """Label the ledger and rewrite the stored ledger with the new categories.
 
     The relabelled rows are saved statement by statement into ``store``
-    (replacing each statement's earlier rows); the returned labels are read
-    from that store, so they are exactly what was saved.
+    (replacing each statement's earlier rows); the returned labels come
+    from the same checkpointed rows that were saved.
     """
     ledger = load(spark, base, "ledger")
     store = store or scratch_path(spark, "labelled-ledger")
-    relabelled = c.rule_labels(ledger, _rules(spark, base))
-    replace_statements(spark, relabelled.drop("rule_label"), store)
-    saved = spark.read.parquet(store)
-    labels = relabelled.select("statement_id", "row_no", "rule_label")
-    return (saved.join(labels, ["statement_id", "row_no"])
-            .select("company", "batch_id", "statement_id", "row_no", "rule_label",
-                    c.F.coalesce("rule_label", "category").alias("category")))
+    # computed once: the checkpoint feeds both the saved ledger and the result
+    relabelled = c.rule_labels(ledger, _rules(spark, base)).checkpoint()
+    replace_statements(
+        spark, relabelled.withColumn("category", F.coalesce("rule_label", "category"))
+        .drop("rule_label"), store)
+    return relabelled.select("company", "batch_id", "statement_id", "row_no", "rule_label",
+                             F.coalesce("rule_label", "category").alias("category"))
 
 
 def keyword_hit_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -49,23 +52,45 @@ def encode_features(spark: SparkSession, base: str) -> DataFrame:
     return c.encode_features(load(spark, base, "ledger"), load(spark, base, "category_rules"))
 
 
+def default_model_path(spark: SparkSession, base: str) -> str:
+    """Where the category model for the tables under ``base`` is saved by default.
+
+    One folder per data folder under the checkpoint root, so prediction
+    loads the model that training saved for the same tables.
+    """
+    digest = hashlib.md5(base.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/category-model-{digest}"
+
+
 def train_classifier(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
-    model_path = model_path or scratch_path(spark, "category-model")
-    return c.train_classifier(load(spark, base, "ledger"), load(spark, base, "category_rules"),
-                              model_path)
+    """Fit and save the category model; return its holdout report (computed once)."""
+    model_path = model_path or default_model_path(spark, base)
+    report = c.train_classifier(load(spark, base, "ledger"), load(spark, base, "category_rules"),
+                                model_path)
+    out = f"{model_path}/_report"
+    report.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def _model_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(f"{path}/metadata")
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def predict_categories(spark: SparkSession, base: str, model_path: str | None = None,
                        out_dir: str | None = None) -> DataFrame:
     """Score every ledger row with the saved model and write the scored ledger.
 
-    Without a ``model_path`` a model is trained first into the scratch folder.
+    The model is loaded from ``model_path`` (by default where
+    ``train_classifier`` saves it); it is trained first only when none has
+    been saved there.
     """
     ledger = load(spark, base, "ledger")
     rules = load(spark, base, "category_rules")
-    if model_path is None:
-        model_path = scratch_path(spark, "category-model")
-        c.train_classifier(ledger, rules, model_path).collect()
+    model_path = model_path or default_model_path(spark, base)
+    if not _model_exists(spark, model_path):
+        train_classifier(spark, base, model_path)
     out = out_dir or scratch_path(spark, "scored-ledger")
     c.predict_categories(ledger, rules, model_path).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
