@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import verify as v
+from ledgerlens.session import scratch_path
 from ledgerlens.sources.tables import load
 
 
@@ -50,6 +51,10 @@ def unmatched_transfers(spark: SparkSession, base: str) -> DataFrame:
                                  load(spark, base, "company_aliases"))
 
 
-def verification_report(spark: SparkSession, base: str) -> DataFrame:
-    return v.verification_report(load(spark, base, "ledger"), load(spark, base, "statements"),
-                                 load(spark, base, "company_aliases"))
+def verification_report(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write the verification report partitioned by company and batch; read it back."""
+    out = out_dir or scratch_path(spark, "verification-report")
+    report = v.verification_report(load(spark, base, "ledger"), load(spark, base, "statements"),
+                                   load(spark, base, "company_aliases"))
+    report.write.mode("overwrite").partitionBy("company", "batch_id").parquet(out)
+    return spark.read.schema(report.schema).parquet(out).select(*report.columns)
