@@ -10,17 +10,25 @@ from pyspark.sql import functions as F
 POSITION = ["statement_id", "row_no"]
 
 
-def distinct_ledger(ledger: DataFrame, by_statement: bool = False) -> DataFrame:
-    """One row per ledger position.
+def distinct_ledger(ledger: DataFrame, *columns: str, by_statement: bool = False) -> DataFrame:
+    """One row per ledger position, keeping ``columns`` (all columns when none are named).
+
+    The stored ledger repeats a position only as exact copies, so dropping
+    repeated rows of the chosen columns is the same as keeping one row per
+    position. Projecting first keeps the Parquet scan to those columns, and
+    a plain ``distinct`` runs as a hash aggregate with map-side combining
+    (a key-only de-duplication would need a sort-based aggregate).
 
     With ``by_statement`` the rows are first hash-partitioned by
     ``statement_id``; that partitioning also satisfies the de-duplication,
     so a following window or aggregate per statement needs no second
     shuffle.
     """
+    if columns:
+        ledger = ledger.select(*dict.fromkeys([*POSITION, *columns]))
     if by_statement:
         ledger = ledger.repartition("statement_id")
-    return ledger.dropDuplicates(POSITION)
+    return ledger.distinct()
 
 
 def year_of(c) -> Column:

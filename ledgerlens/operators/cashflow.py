@@ -67,8 +67,7 @@ def daily_positions(ledger: DataFrame, statements: DataFrame) -> DataFrame:
     """
     stm = valid_statements(statements).select(
         "statement_id", "company", "batch_id", "own_account", "start_date", "end_date")
-    rows = (distinct_ledger(ledger)
-            .select("statement_id", "row_no", "txn_date", "inflow", "outflow", "balance")
+    rows = (distinct_ledger(ledger, "txn_date", "inflow", "outflow", "balance")
             .join(stm.select("statement_id", "start_date", "end_date"), "statement_id")
             .where(F.col("txn_date") <= F.col("end_date")))
     in_period = F.col("txn_date") >= F.col("start_date")
@@ -199,8 +198,7 @@ def monthly_flows(ledger: DataFrame, statements: DataFrame) -> DataFrame:
     statement's period count.
     """
     stm = valid_statements(statements)
-    sums = (distinct_ledger(ledger)
-            .select("statement_id", "txn_date", "inflow", "outflow")
+    sums = (distinct_ledger(ledger, "txn_date", "inflow", "outflow")
             .join(stm.select("statement_id", "company", "batch_id", "start_date", "end_date"),
                   "statement_id")
             .where(F.col("txn_date").between(F.col("start_date"), F.col("end_date")))
@@ -251,7 +249,9 @@ def _category_label(cat_col: str = "category"):
 
 def category_breakdown_detail(ledger: DataFrame) -> DataFrame:
     """The payment rows behind each category group."""
-    pay = payments(distinct_ledger(ledger), "company", "batch_id", "statement_id", "row_no",
+    cols = ["company", "batch_id", "txn_date", "counterparty", "memo", "category", "inflow",
+            "outflow"]
+    pay = payments(distinct_ledger(ledger, *cols), "company", "batch_id", "statement_id", "row_no",
                    "txn_date", "counterparty", "memo", "category")
     return (pay.withColumn("year", year_of("txn_date"))
             .withColumn("category", _category_label()))
@@ -292,7 +292,8 @@ FROM g
 # ---------------------------------------------------------------- counterparties
 
 def _named_payments(ledger: DataFrame) -> DataFrame:
-    return (payments(distinct_ledger(ledger), "company", "batch_id", "statement_id",
+    cols = ["company", "batch_id", "txn_date", "counterparty", "inflow", "outflow"]
+    return (payments(distinct_ledger(ledger, *cols), "company", "batch_id", "statement_id",
                      "row_no", "txn_date", "counterparty")
             .withColumn("year", year_of("txn_date"))
             .withColumn("counterparty", blank_to_null("counterparty")))
@@ -528,7 +529,7 @@ def trailing_twelve_months(ledger: DataFrame, as_of: str = "2021-07-15") -> Data
     """Flows per company in the 12 full calendar months before ``as_of``, empty months included."""
     end = F.trunc(F.lit(as_of).cast("date"), "month")
     first = F.add_months(end, -12)
-    rows = (distinct_ledger(ledger)
+    rows = (distinct_ledger(ledger, "company", "txn_date", "inflow", "outflow")
             .where((F.col("txn_date") >= first) & (F.col("txn_date") < end))
             .groupBy("company", month_start("txn_date").alias("month"))
             .agg(F.sum(_zero("inflow")).alias("inflow"),

@@ -56,5 +56,8 @@ def verification_report(spark: SparkSession, base: str, out_dir: str | None = No
     out = out_dir or scratch_path(spark, "verification-report")
     report = v.verification_report(load(spark, base, "ledger"), load(spark, base, "statements"),
                                    load(spark, base, "company_aliases"))
-    report.write.mode("overwrite").partitionBy("company", "batch_id").parquet(out)
+    # one row per statement: small enough to gather each company and batch
+    # into one task, so every folder gets a single file
+    (report.repartition("company", "batch_id")
+     .write.mode("overwrite").partitionBy("company", "batch_id").parquet(out))
     return spark.read.schema(report.schema).parquet(out).select(*report.columns)
