@@ -353,6 +353,53 @@ def infer_period(sheet_cells: DataFrame, preamble: DataFrame | None = None,
         .alias("period_source"))
 
 
+_DATE_TEXT_SQL = """coalesce(
+  CASE WHEN regexp_matches({x}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN try_strptime({x}, '%Y-%m-%d')::DATE END,
+  CASE WHEN regexp_matches({x}, '^[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}}$') THEN try_strptime({x}, '%Y/%m/%d')::DATE END,
+  CASE WHEN regexp_matches({x}, '^[0-9]{{8}}$') THEN try_strptime({x}, '%Y%m%d')::DATE END)"""
+
+
+def _month_sql(y: str, m: str) -> str:
+    return (f"CASE WHEN TRY_CAST({m} AS INTEGER) BETWEEN 1 AND 12 "
+            f"THEN make_date(TRY_CAST({y} AS INTEGER), TRY_CAST({m} AS INTEGER), 1) END")
+
+
+INFER_PERIOD_SQL = f"""WITH {_PREAMBLE_CTE},
+parts AS (
+  SELECT h.statement_id,
+         regexp_extract(string_split(h.file, '/')[-1], '{_PERIOD_RE}', 1) AS y,
+         regexp_extract(string_split(h.file, '/')[-1], '{_PERIOD_RE}', 2) AS a,
+         regexp_extract(string_split(h.file, '/')[-1], '{_PERIOD_RE}', 4) AS b,
+         {_DATE_TEXT_SQL.format(x='pre.start_date')} AS ps,
+         {_DATE_TEXT_SQL.format(x='pre.end_date')} AS pe
+  FROM hdr h LEFT JOIN pre USING (statement_id)),
+months AS (
+  SELECT *,
+    CASE WHEN y = '' THEN NULL
+         WHEN a = '' AND b = '' THEN {_month_sql('y', '1')}
+         WHEN length(a) = 2 THEN {_month_sql('y', 'a')} END AS first_month,
+    CASE WHEN y = '' THEN NULL
+         WHEN a = '' AND b = '' THEN {_month_sql('y', '12')}
+         WHEN length(a) = 2 AND b = '' THEN {_month_sql('y', 'a')}
+         WHEN length(a) = 2 AND length(b) = 6
+              AND regexp_matches(substr(b, 1, 4), '^(199[0-9]|20[0-9]{{2}})$')
+           THEN {_month_sql('substr(b, 1, 4)', 'substr(b, 5, 2)')}
+         WHEN length(a) = 2 AND length(b) BETWEEN 1 AND 2 THEN {_month_sql('y', 'b')} END AS last_month
+  FROM parts),
+bounds AS (
+  SELECT *,
+    CASE WHEN first_month <= last_day(last_month) THEN first_month END AS fs,
+    CASE WHEN first_month <= last_day(last_month) THEN last_day(last_month) END AS fe
+  FROM months)
+SELECT statement_id,
+       CASE WHEN ps IS NOT NULL AND pe IS NOT NULL THEN ps ELSE fs END AS start_date,
+       CASE WHEN ps IS NOT NULL AND pe IS NOT NULL THEN pe ELSE fe END AS end_date,
+       CASE WHEN ps IS NOT NULL AND pe IS NOT NULL THEN 'preamble'
+            WHEN fs IS NOT NULL THEN 'file_name' END AS period_source
+FROM bounds
+"""
+
+
 # ---------------------------------------------------------------- company, mapping
 
 def resolve_company(statements: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -543,6 +590,34 @@ def standardize_values(sheet_cells: DataFrame) -> DataFrame:
         standard_amount(F.col("cell_text")).alias("as_amount"))
 
 
+_TIME_TAIL_SQL = "( [0-9]{1,2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?$"
+
+STANDARDIZE_VALUES_SQL = f"""
+WITH c AS (
+  SELECT statement_id, row_no, cells, unnest(range(1, len(cells) + 1)) AS position
+  FROM sheet_cells WHERE error IS NULL AND cells IS NOT NULL),
+t AS (
+  SELECT statement_id, row_no, CAST(position AS INTEGER) AS position,
+         {trim_sql('cells[position]')} AS x FROM c),
+v AS (
+  SELECT statement_id, row_no, position,
+         CASE WHEN x <> '' AND lower(x) NOT IN (MARKERS) THEN x END AS cell_text FROM t)
+SELECT statement_id, row_no, position, cell_text,
+  coalesce(
+    CASE WHEN regexp_matches(cell_text, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}{_TIME_TAIL_SQL}')
+         THEN try_strptime(substr(cell_text, 1, 10), '%Y-%m-%d')::DATE END,
+    CASE WHEN regexp_matches(cell_text, '^[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}}{_TIME_TAIL_SQL}')
+         THEN try_strptime(regexp_extract(cell_text, '^([0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}})', 1), '%Y/%m/%d')::DATE END,
+    CASE WHEN regexp_matches(cell_text, '^[0-9]{{8}}{_TIME_TAIL_SQL}')
+         THEN try_strptime(substr(cell_text, 1, 8), '%Y%m%d')::DATE END,
+    CASE WHEN regexp_matches(cell_text, '^[0-9]{{5}}$') AND TRY_CAST(cell_text AS INTEGER) BETWEEN 20000 AND 80000
+         THEN CAST(DATE '1899-12-30' + TRY_CAST(cell_text AS INTEGER) AS DATE) END) AS as_date,
+  CASE WHEN regexp_matches(replace(cell_text, ',', ''), '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$')
+       THEN TRY_CAST(round(TRY_CAST(replace(cell_text, ',', '') AS DECIMAL(38,8)), 2) AS DECIMAL(20,2)) END AS as_amount
+FROM v
+""".replace("MARKERS", "'none', 'nan', 'null', '--', '—', 'n/a'")
+
+
 def split_signed_amount(sheet_cells: DataFrame, mapping_rules: DataFrame,
                         headers: DataFrame | None = None) -> DataFrame:
     """Split one signed amount column into inflow and outflow for the sheets that use one."""

@@ -22,6 +22,8 @@ CASES = [
     (intake.map_columns, n.MAP_COLUMNS_SQL),
     (intake.split_signed_amount, n.SPLIT_SIGNED_AMOUNT_SQL),
     (intake.upsert_mapping_rules, n.UPSERT_MAPPING_RULES_SQL),
+    (intake.infer_period, n.INFER_PERIOD_SQL),
+    (intake.standardize_values, n.STANDARDIZE_VALUES_SQL),
 ]
 
 
