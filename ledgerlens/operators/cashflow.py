@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.ledger import distinct_ledger, month_start, payments, year_of
 from ledgerlens.functions.sqltext import (
-    DISTINCT_LEDGER, PAYMENTS, VALID_STATEMENTS, blank_null_sql, trim_sql)
-from ledgerlens.functions.text import blank_to_null, trim_ws
+    DISTINCT_LEDGER, PAYMENTS, VALID_STATEMENTS, blank_null_sql)
+from ledgerlens.functions.text import blank_to_null
 
 SUM_TYPE = "decimal(30,2)"
 
@@ -558,11 +558,3 @@ SELECT company, month, CAST(coalesce(inflow, 0) AS DECIMAL(30,2)) AS inflow,
        CAST(coalesce(n_rows, 0) AS BIGINT) AS n_rows
 FROM spine LEFT JOIN sums USING (company, month)
 """
-
-__all__ = [
-    "ledger_with_periods", "daily_positions", "consolidated_positions",
-    "monthly_cash_report", "monthly_flows", "category_breakdown", "summarize_categories",
-    "category_breakdown_detail", "top_counterparties", "recurring_counterparties",
-    "counterparty_report", "large_payment_rows", "large_payment_summary",
-    "trailing_twelve_months", "trim_ws", "trim_sql",
-]

@@ -24,11 +24,12 @@ STATUS_UNREADABLE = "unreadable"
 
 
 def sheet_metadata(sheet_cells: DataFrame, aliases: DataFrame, statements: DataFrame | None,
-                   headers: DataFrame) -> DataFrame:
+                   headers: DataFrame, stored_wins: bool = False) -> DataFrame:
     """Statement metadata per sheet with a header.
 
-    Values read from the sheet win; stored metadata of the same statement
-    fills what the sheet lacks.
+    Values read from the sheet win and stored metadata of the same statement
+    fills what the sheet lacks; with ``stored_wins`` the given metadata is
+    a patch that wins over what the sheet says.
     """
     preamble = n.extract_preamble(sheet_cells, headers)
     identity = n.infer_identity(sheet_cells, aliases, preamble, headers)
@@ -53,7 +54,9 @@ def sheet_metadata(sheet_cells: DataFrame, aliases: DataFrame, statements: DataF
     m = m.join(stored, "statement_id", "left")
     for c in ["own_name", "own_account", "own_bank", "currency", "start_date", "end_date",
               "generated_on", "opening_balance"]:
-        m = m.withColumn(c, F.coalesce(F.col(c), F.col(f"stored_{c}"))).drop(f"stored_{c}")
+        first, second = (F.col(f"stored_{c}"), F.col(c)) if stored_wins else (
+            F.col(c), F.col(f"stored_{c}"))
+        m = m.withColumn(c, F.coalesce(first, second)).drop(f"stored_{c}")
     return m
 
 
@@ -179,7 +182,8 @@ def statement_rows(metadata: DataFrame, ledger: DataFrame) -> DataFrame:
 def ingest(sheet_cells: DataFrame, mapping_rules: DataFrame, aliases: DataFrame,
            statements: DataFrame | None = None,
            required_columns: Sequence[str] = n.REQUIRED_COLUMNS,
-           required_metadata: Sequence[str] = n.REQUIRED_METADATA) -> dict[str, DataFrame]:
+           required_metadata: Sequence[str] = n.REQUIRED_METADATA,
+           stored_wins: bool = False) -> dict[str, DataFrame]:
     """Run the whole flow from raw sheets; returns ledger, statements, status and rejects.
 
     Only sheets whose status is ready reach the ledger and statements;
@@ -188,7 +192,8 @@ def ingest(sheet_cells: DataFrame, mapping_rules: DataFrame, aliases: DataFrame,
     # Per-sheet tables are small and feed several steps: each is computed
     # once and stored in the checkpoint folder, which also cuts the lineage.
     headers = n.detect_headers(sheet_cells).checkpoint()
-    metadata = sheet_metadata(sheet_cells, aliases, statements, headers).checkpoint()
+    metadata = sheet_metadata(sheet_cells, aliases, statements, headers,
+                              stored_wins).checkpoint()
     mapping = n.map_columns(sheet_cells, mapping_rules, headers).checkpoint()
     status = ingest_status(sheet_cells, metadata, mapping, headers,
                            required_columns, required_metadata).checkpoint()

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.sqltext import trim_sql
-from ledgerlens.functions.text import WS_CLASS, blank_to_null, trim_ws
-from ledgerlens.schemas import LEDGER_COLUMNS, STATEMENT_COLUMNS
+from ledgerlens.functions.text import blank_to_null, trim_ws
+from ledgerlens.schemas import STATEMENT_COLUMNS
 
 # A row is a sheet's header when a cell equals one of these words exactly:
 # memo, transaction type, transaction time, date, remarks, transaction date,
@@ -692,12 +692,3 @@ def merge_statement_info(stored: DataFrame, patch: DataFrame,
     p = patch.select(key, *[F.col(c).alias(f"p_{c}") for c in fields])
     return s.join(p, key, "full").select(
         key, *[F.coalesce(f"p_{c}", f"s_{c}").alias(c) for c in fields])
-
-
-__all__ = [
-    "HEADER_KEYWORDS", "PREAMBLE_LABELS", "COLUMN_SYNONYMS", "detect_headers", "extract_body",
-    "extract_preamble", "infer_identity", "infer_period", "resolve_company", "map_columns",
-    "upsert_mapping_rules", "standardize_values", "split_signed_amount", "merge_statement_info",
-    "current_rules", "standard_text", "standard_date", "standard_amount", "WS_CLASS",
-    "LEDGER_COLUMNS",
-]

@@ -4,8 +4,9 @@ The landing tree is ``landing/<company>/<delivery>/<account>_<year>.csv``.
 Spark's file stream picks up new files; each micro-batch decodes them on
 the executors, runs the batch ingest and saves the ledger by statement key.
 The statement key is derived from company and file name only, so a
-corrected copy of a file in a later delivery replaces the earlier rows.
-Within one micro-batch the latest delivery of a file wins.
+corrected copy of a file in a later delivery replaces the earlier rows
+(which keep the batch they were first stored under). Within one
+micro-batch the latest delivery of a file wins.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.operators.ingest import ingest
-from ledgerlens.schemas import STATEMENTS
+from ledgerlens.schemas import LEDGER, LEDGER_COLUMNS, STATEMENTS
 from ledgerlens.sources import files as fl
 from ledgerlens.sources.sinks import replace_statements
 from ledgerlens.streaming.streams import merge_updates
@@ -52,24 +53,50 @@ def landing_sheets(files: DataFrame) -> DataFrame:
 
 
 def file_name_metadata(sheets: DataFrame) -> DataFrame:
-    """Metadata a landed file name carries: the account as its leading digit run."""
+    """Metadata a landed ``<account>_<year>.<ext>`` file name carries.
+
+    The account is the leading digit run and the period the calendar year
+    after the underscore; both win over what is inferred from the content.
+    """
     one = sheets.select("statement_id", "company", "batch_id", "file", "sheet").distinct()
     account = F.regexp_extract("file", r"^([0-9]{8,})_", 1)
+    year = F.regexp_extract("file", r"_((?:199|20[0-9])[0-9])\.[^.]*$", 1)
+    start = F.when(year != "", F.make_date(year.cast("int"), F.lit(1), F.lit(1)))
+    end = F.when(year != "", F.make_date(year.cast("int"), F.lit(12), F.lit(31)))
     cols = {f.name: F.lit(None).cast(f.dataType) for f in STATEMENTS.fields}
     cols.update({"statement_id": F.col("statement_id"), "company": F.col("company"),
                  "batch_id": F.col("batch_id"), "file": F.col("file"), "sheet": F.col("sheet"),
-                 "own_account": F.when(account != "", account)})
+                 "own_account": F.when(account != "", account),
+                 "start_date": start, "end_date": end})
     return one.select(*[cols[f.name].alias(f.name) for f in STATEMENTS.fields])
 
 
+def _keep_stored_batch(spark: SparkSession, ledger: DataFrame, store: str) -> DataFrame:
+    """Rows of statements already stored keep their stored batch, so a corrected
+    delivery replaces them inside the same partition."""
+    if not _exists(spark, store):
+        return ledger
+    stored = (spark.read.schema(LEDGER).parquet(store)
+              .select("statement_id", F.col("batch_id").alias("stored_batch")).distinct())
+    return (ledger.join(stored, "statement_id", "left")
+            .withColumn("batch_id", F.coalesce("stored_batch", "batch_id"))
+            .select(*LEDGER_COLUMNS))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def ingest_landed_batch(spark: SparkSession, files: DataFrame, batch_id: int, store: str,
                         status_table: str, mapping_rules: DataFrame, aliases: DataFrame) -> None:
     """Ingest one micro-batch of landed files into the ledger store and the status table."""
     sheets = landing_sheets(files).persist()
     try:
         parts = ingest(sheets, mapping_rules, aliases, file_name_metadata(sheets),
-                       LANDING_REQUIRED_COLUMNS, LANDING_REQUIRED_METADATA)
-        replace_statements(spark, parts["ledger"], store)
+                       LANDING_REQUIRED_COLUMNS, LANDING_REQUIRED_METADATA, stored_wins=True)
+        replace_statements(spark, _keep_stored_batch(spark, parts["ledger"], store), store)
         status = parts["status"].select(
             "statement_id", "company", "batch_id", "file", "status",
             F.concat_ws(",", "unmapped_columns").alias("unmapped_columns"),

@@ -119,3 +119,15 @@ def test_replace_statements_is_keyed_and_repeatable(spark, odd_dir, tmp_path):
     want = (ledger.where(~F.col("statement_id").isin(list(ids))).count() + delivery.count())
     assert len(once) == want
     assert os.path.isdir(path)
+
+
+def test_replace_refuses_to_empty_a_partition(spark, odd_dir, tmp_path):
+    ledger = load(spark, odd_dir, "ledger").where(F.col("company").isNotNull())
+    path = str(tmp_path / "store")
+    sinks.replace_statements(spark, ledger, path)
+    one = ledger.select("company", "batch_id").distinct().limit(1).collect()[0]
+    moved = (ledger.where((F.col("company") == one.company) & (F.col("batch_id") == one.batch_id))
+             .withColumn("batch_id", F.lit("moved")))
+    with pytest.raises(ValueError):
+        sinks.replace_statements(spark, moved, path)
+    assert sinks.replace_statements(spark, ledger.limit(0), path).count() == ledger.count()

@@ -60,3 +60,40 @@ def test_stream_jobs_over_stored_tables(spark, sf_small):
     assert_matches(live.stream_monthly_flows(spark, sf_small).select(
         "company", "batch_id", "month", "inflow", "outflow", "n_rows"),
         sf_small, st.STREAM_MONTHLY_FLOWS_SQL)
+
+
+def _land(root, rel, text, encoding="utf-8"):
+    target = root / rel
+    target.parent.mkdir(parents=True, exist_ok=True)
+    target.write_bytes(text.encode(encoding))
+
+
+def test_landing_stream_replaces_a_corrected_delivery(spark, tmp_path):
+    from ledgerlens.streaming import landing as ld
+
+    # made-up statement exports for the test; the account number is invented
+    header = "交易日期,,对方名称,备注,流入金额,流出金额,交易后余额\n"
+    first = header + "20200105,1,Bolt,货款,100.00,,1100.00\n合计,,,,,,\n"
+    fixed = header + "20200105,1,Bolt,货款,100.00,,1100.00\n2020/1/6,2,Core,fee,,\"1,0\",1099.00\n"
+    root = tmp_path / "drop"
+    _land(root, "landing/acme/20220101_u1/6214005000000267_2020.csv", first)
+    _land(root, "landing/acme/20220101_u1/~$6214005000000267_2020.xlsx", "lock")
+    rules = spark.createDataFrame(
+        [], "company string, rule_name string, target_column string, source_header string, "
+            "version bigint")
+    aliases = spark.createDataFrame([("Acme", "acme", 1)], "alias string, company string, priority int")
+    store, status, ckpt = str(tmp_path / "store"), str(tmp_path / "status"), str(tmp_path / "ckpt")
+    ld.ingest_landing_stream(spark, str(root / "landing"), store, status, ckpt, rules, aliases)
+    rows = spark.read.parquet(store).collect()
+    assert [(r.row_no, r.counterparty) for r in rows] == [(1, "Bolt")]
+    assert rows[0].own_account == "6214005000000267"
+    # a corrected copy arrives later in its own delivery; the restarted
+    # stream picks it up from its checkpoint and replaces the statement
+    _land(root, "landing/acme/20220301_u1/6214005000000267_2020.csv", fixed, "gbk")
+    ld.ingest_landing_stream(spark, str(root / "landing"), store, status, ckpt, rules, aliases)
+    rows = sorted(spark.read.parquet(store).collect(), key=lambda r: r.row_no)
+    assert [(r.row_no, r.counterparty, r.batch_id) for r in rows] == [
+        (1, "Bolt", "20220101_u1"), (2, "Core", "20220101_u1")]
+    assert str(rows[1].outflow) == "10.00"
+    current = st.read_current(spark, status).collect()
+    assert [(r.status, r.batch_id) for r in current] == [("ready", "20220301_u1")]
