@@ -5,10 +5,10 @@ flows, category breakdowns, top and recurring counterparties and the
 large-payment screen. Every function takes whole tables and returns one
 DataFrame covering all companies and batches.
 
-Plan shape: the ledger is de-duplicated once per query (a shuffle on the
-ledger position with map-side partial de-duplication); every later shuffle
-moves partially aggregated data (statement-days, counterparty-years), never
-raw rows again.
+Plan shape: the ledger is de-duplicated once per query, on the columns the
+report reads (a hash aggregate with map-side combining); every later
+shuffle moves partially aggregated data (statement-days,
+counterparty-years), never raw rows again.
 """
 
 from __future__ import annotations
