@@ -99,8 +99,11 @@ def test_jdbc_append_twice(spark, sf_small):
     sinks.append_ledger_jdbc(ledger, url, "LEDGER_EXPORT", "x-2022")
     assert_matches(sinks.read_jdbc_table(spark, url, "LEDGER_EXPORT"), sf_small,
                    sinks.APPEND_LEDGER_JDBC_SQL)
-    sinks.append_ledger_jdbc(ledger, url, "LEDGER_EXPORT", "x-2022")
+    sinks.append_ledger_jdbc(ledger, url, "LEDGER_EXPORT", "x-2022", max_connections=2)
     assert sinks.read_jdbc_table(spark, url, "LEDGER_EXPORT").count() == 2 * ledger.count()
+    split = sinks.read_jdbc_table(spark, url, "LEDGER_EXPORT", split_column="row_no",
+                                  lower=1, upper=200, num_partitions=4)
+    assert split.rdd.getNumPartitions() == 4 and split.count() == 2 * ledger.count()
 
 
 def test_replace_statements_is_keyed_and_repeatable(spark, odd_dir, tmp_path):
