@@ -108,15 +108,19 @@ def ingest_status(sheet_cells: DataFrame, metadata: DataFrame, mapping: DataFram
         .alias("missing_metadata"), "header_row", "error")
 
 
-def project_ledger(sheet_cells: DataFrame, mapping: DataFrame, metadata: DataFrame,
-                   headers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed ledger rows of every body row, and the rejected rows.
+# Sheet rows per bucket when accepted rows are numbered, so no task holds a
+# whole large statement.
+ROW_BUCKET = 1 << 16
 
-    A row without a valid transaction date (footers, blank rows) is
-    rejected. When inflow and outflow come from the same column it is a
-    signed amount: positives are inflow, negatives a positive outflow.
-    Holder, account and bank come from the sheet's metadata, falling back
-    to mapped columns. Ledger row numbers count accepted rows in sheet order.
+
+def typed_rows(sheet_cells: DataFrame, mapping: DataFrame, metadata: DataFrame,
+               headers: DataFrame) -> DataFrame:
+    """Every body row of every sheet with a header, typed through its sheet's mapping.
+
+    When inflow and outflow come from the same column it is a signed
+    amount: positives are inflow, negatives a positive outflow. Holder,
+    account and bank come from the sheet's metadata. Rows keep their sheet
+    position (``sheet_row``); a NULL ``txn_date`` marks a row to reject.
     """
     maps = mapping_struct(mapping).drop("mapping", "decided")
     meta = metadata.select("statement_id", F.col("own_name").alias("meta_name"),
@@ -146,7 +150,7 @@ def project_ledger(sheet_cells: DataFrame, mapping: DataFrame, metadata: DataFra
         n.standard_amount(F.col("t_outflow")).alias("out_amt"),
         n.standard_amount(F.col("t_balance")).alias("balance"))
     signed = F.col("signed")
-    typed = parsed.select(
+    return parsed.select(
         "statement_id", "company", "batch_id", "sheet_row", "txn_date",
         F.col("t_txn_time").alias("txn_time"),
         F.col("meta_name").alias("own_name"),
@@ -161,24 +165,75 @@ def project_ledger(sheet_cells: DataFrame, mapping: DataFrame, metadata: DataFra
         F.when(signed, F.when(F.col("in_amt") < 0, -F.col("in_amt")).otherwise(F.lit(0)))
         .otherwise(F.col("out_amt")).cast("decimal(20,2)").alias("outflow"),
         "balance", F.col("t_category").alias("category"), "first_cell")
-    rejects = (typed.where(F.col("txn_date").isNull())
-               .select("statement_id", "company", "batch_id", "sheet_row", "first_cell",
-                       F.lit("no valid transaction date").alias("reason")))
-    order = Window.partitionBy("statement_id").orderBy("sheet_row")
-    ledger = (typed.where(F.col("txn_date").isNotNull())
-              .withColumn("row_no", F.row_number().over(order).cast("bigint"))
-              .select(*LEDGER_COLUMNS))
-    return ledger, rejects
+
+
+def rejected_rows(typed: DataFrame) -> DataFrame:
+    """Typed rows without a valid transaction date (footers, blank rows)."""
+    return (typed.where(F.col("txn_date").isNull())
+            .select("statement_id", "company", "batch_id", "sheet_row", "first_cell",
+                    F.lit("no valid transaction date").alias("reason")))
+
+
+def number_accepted(typed: DataFrame, bucket_rows: int = ROW_BUCKET) -> DataFrame:
+    """Ledger rows: the accepted typed rows, numbered 1.. per statement in sheet order.
+
+    Rows are numbered inside buckets of ``bucket_rows`` sheet positions;
+    each bucket's offset is the number of accepted rows in the statement's
+    earlier buckets, taken from a small table with one row per bucket.
+    """
+    accepted = (typed.where(F.col("txn_date").isNotNull())
+                .withColumn("bucket", F.floor(F.col("sheet_row") / F.lit(bucket_rows))))
+    earlier = Window.partitionBy("statement_id").orderBy("bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = (accepted.groupBy("statement_id", "bucket").agg(F.count(F.lit(1)).alias("n"))
+               .select("statement_id", "bucket",
+                       F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")))
+    in_bucket = Window.partitionBy("statement_id", "bucket").orderBy("sheet_row")
+    return (accepted.withColumn("rn", F.row_number().over(in_bucket))
+            .join(offsets, ["statement_id", "bucket"])
+            .withColumn("row_no", (F.col("offset") + F.col("rn")).cast("bigint"))
+            .select(*LEDGER_COLUMNS))
+
+
+def project_ledger(sheet_cells: DataFrame, mapping: DataFrame, metadata: DataFrame,
+                   headers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed ledger rows of every body row, and the rejected rows.
+
+    A row without a valid transaction date (footers, blank rows) is
+    rejected. Ledger row numbers count accepted rows in sheet order.
+    """
+    typed = typed_rows(sheet_cells, mapping, metadata, headers)
+    return number_accepted(typed), rejected_rows(typed)
 
 
 def statement_rows(metadata: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The statements table for ingested sheets, with their row counts."""
+    """The statements table for ingested sheets, with their row counts in ``ledger``."""
     counts = ledger.groupBy("statement_id").agg(F.count(F.lit(1)).alias("n_rows"))
     return (metadata.join(counts, "statement_id", "left")
             .withColumn("n_rows", F.coalesce("n_rows", F.lit(0)).cast("bigint"))
             .select(*STATEMENT_COLUMNS))
 
 
+def prepare(sheet_cells: DataFrame, mapping_rules: DataFrame, aliases: DataFrame,
+            statements: DataFrame | None = None,
+            required_columns: Sequence[str] = n.REQUIRED_COLUMNS,
+            required_metadata: Sequence[str] = n.REQUIRED_METADATA,
+            stored_wins: bool = False) -> dict[str, DataFrame]:
+    """Per-sheet tables of a batch: headers, metadata, column mapping and status.
+
+    They are small (one row per sheet, or per sheet and column) and feed
+    several steps, so each is computed once and stored in the checkpoint
+    folder, which also cuts the lineage.
+    """
+    headers = n.detect_headers(sheet_cells).checkpoint()
+    metadata = sheet_metadata(sheet_cells, aliases, statements, headers,
+                              stored_wins).checkpoint()
+    mapping = n.map_columns(sheet_cells, mapping_rules, headers).checkpoint()
+    status = ingest_status(sheet_cells, metadata, mapping, headers,
+                           required_columns, required_metadata).checkpoint()
+    return {"headers": headers, "metadata": metadata, "mapping": mapping, "status": status}
+
+
 def ingest(sheet_cells: DataFrame, mapping_rules: DataFrame, aliases: DataFrame,
            statements: DataFrame | None = None,
            required_columns: Sequence[str] = n.REQUIRED_COLUMNS,
@@ -187,19 +242,17 @@ def ingest(sheet_cells: DataFrame, mapping_rules: DataFrame, aliases: DataFrame,
     """Run the whole flow from raw sheets; returns ledger, statements, status and rejects.
 
     Only sheets whose status is ready reach the ledger and statements;
-    the others are listed in the status table with what they lack.
+    the others are listed in the status table with what they lack. The
+    body rows of ready sheets are parsed once and stored in the checkpoint
+    folder; ledger, rejects and row counts are all read from that copy.
     """
-    # Per-sheet tables are small and feed several steps: each is computed
-    # once and stored in the checkpoint folder, which also cuts the lineage.
-    headers = n.detect_headers(sheet_cells).checkpoint()
-    metadata = sheet_metadata(sheet_cells, aliases, statements, headers,
-                              stored_wins).checkpoint()
-    mapping = n.map_columns(sheet_cells, mapping_rules, headers).checkpoint()
-    status = ingest_status(sheet_cells, metadata, mapping, headers,
-                           required_columns, required_metadata).checkpoint()
-    ready = status.where(F.col("status") == STATUS_READY).select("statement_id")
-    ledger, rejects = project_ledger(sheet_cells, mapping, metadata, headers)
-    ledger = ledger.join(ready, "statement_id", "left_semi")
-    rejects = rejects.join(ready, "statement_id", "left_semi")
-    stm = statement_rows(metadata.join(ready, "statement_id", "left_semi"), ledger)
-    return {"ledger": ledger, "statements": stm, "status": status, "rejects": rejects}
+    p = prepare(sheet_cells, mapping_rules, aliases, statements,
+                required_columns, required_metadata, stored_wins)
+    ready = p["status"].where(F.col("status") == STATUS_READY).select("statement_id")
+    typed = (typed_rows(sheet_cells.join(ready, "statement_id", "left_semi"),
+                        p["mapping"], p["metadata"], p["headers"])
+             .checkpoint())
+    stm = statement_rows(p["metadata"].join(ready, "statement_id", "left_semi"),
+                         typed.where(F.col("txn_date").isNotNull()))
+    return {"ledger": number_accepted(typed), "statements": stm, "status": p["status"],
+            "rejects": rejected_rows(typed)}

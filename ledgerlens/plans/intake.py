@@ -68,7 +68,8 @@ def _ingest(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 
 
 def ingest_status(spark: SparkSession, base: str) -> DataFrame:
-    return _ingest(spark, base)["status"]
+    return ig.prepare(_cells(spark, base), load(spark, base, "mapping_rules"),
+                      load(spark, base, "company_aliases"), load(spark, base, "statements"))["status"]
 
 
 def project_ledger(spark: SparkSession, base: str) -> DataFrame:

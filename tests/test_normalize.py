@@ -129,3 +129,28 @@ def test_standard_values(spark):
     assert [r.x for r in got[8:11]] == [None, None, None]
     assert got[11].x == "0012" and got[11].a == Decimal("12.00")
     assert got[12].d is None and got[13].a is None
+
+
+def test_bucketed_row_numbers_match_one_window(spark):
+    # rows with NULL dates are rejects between accepted rows; bucket 2 of
+    # statement A holds only rejects and statement C only one row
+    data = [("A", p, None if p in (2, 7, 8, 9) else dt.date(2020, 1, p % 28 + 1)) for p in range(1, 15)]
+    data += [("B", p, dt.date(2020, 2, 1)) for p in (3, 4, 11, 12, 30)]
+    data += [("C", 5, dt.date(2020, 3, 1))]
+    schema = "statement_id string, sheet_row bigint, txn_date date"
+    typed = (spark.createDataFrame(data, schema)
+             .withColumn("company", F.lit("acme")).withColumn("batch_id", F.lit("b1")))
+    for c in ["own_name", "own_account", "own_bank", "counterparty", "counterparty_account",
+              "txn_type", "memo", "category", "txn_time"]:
+        typed = typed.withColumn(c, F.lit(None).cast("string"))
+    for c in ["outflow", "balance"]:
+        typed = typed.withColumn(c, F.lit(None).cast("decimal(20,2)"))
+    typed = typed.withColumn("inflow", F.col("sheet_row").cast("decimal(20,2)"))
+    got = sorted((r.statement_id, int(r.inflow), r.row_no)
+                 for r in ig.number_accepted(typed, bucket_rows=3).collect())
+    expected = []
+    for sid in ["A", "B", "C"]:
+        kept = sorted(p for s, p, d in data if s == sid and d is not None)
+        expected += [(sid, p, i + 1) for i, p in enumerate(kept)]
+    assert got == sorted(expected)
+    assert ig.rejected_rows(typed.withColumn("first_cell", F.lit("x"))).count() == 4
