@@ -120,12 +120,14 @@ def extract_body(sheet_cells: DataFrame, headers: DataFrame | None = None) -> Da
     body = (_rows(sheet_cells).select("statement_id", "row_no", "cells")
             .join(h, "statement_id")
             .where(F.col("row_no") > F.col("header_row")))
-    n_body = F.count(F.lit(1)).over(Window.partitionBy("statement_id"))
-    return body.select(
+    # the body size is a partial aggregate joined back on the sheet key, so
+    # a very large sheet is not gathered into one window partition
+    sizes = body.groupBy("statement_id").agg(F.count(F.lit(1)).alias("n_body_rows"))
+    return body.join(sizes, "statement_id").select(
         "statement_id", "row_no",
         F.transform("named", lambda i: F.get(F.col("header"), i)).alias("headers"),
         F.transform("named", lambda i: F.get(F.col("cells"), i)).alias("cell_values"),
-        n_body.alias("n_body_rows"))
+        "n_body_rows")
 
 
 EXTRACT_BODY_SQL = f"""WITH {_HEADER_CTE},
