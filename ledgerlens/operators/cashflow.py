@@ -302,20 +302,23 @@ def _named_payments(ledger: DataFrame) -> DataFrame:
 def top_counterparties(ledger: DataFrame, k: int = 20) -> DataFrame:
     """Top ``k`` counterparties by amount per company, batch, direction and year.
 
-    Unnamed payments count in the year's total but rank nowhere. The rank
-    filter becomes a per-partition group limit, so only ``k`` rows per group
-    leave each task.
+    Unnamed payments count in the year's total but rank nowhere. Payments
+    are aggregated once per counterparty (the unnamed ones as one group),
+    and the year totals are summed from that small aggregate, so the raw
+    rows are shuffled once. The unnamed group sorts after every named one
+    and is dropped above the window, so the rank filter still becomes a
+    per-partition group limit and only ``k`` rows per group leave each task.
     """
     pay = _named_payments(ledger)
     groups = ["company", "batch_id", "direction", "year"]
-    totals = pay.groupBy(*groups).agg(F.sum("amount").alias("year_total"))
-    per = (pay.where(F.col("counterparty").isNotNull())
-           .groupBy(*groups, "counterparty")
+    per = (pay.groupBy(*groups, "counterparty")
            .agg(F.sum("amount").cast(SUM_TYPE).alias("amount"),
                 F.count(F.lit(1)).alias("n_payments")))
-    order = Window.partitionBy(*groups).orderBy(F.col("amount").desc(), F.col("counterparty"))
+    totals = per.groupBy(*groups).agg(F.sum("amount").alias("year_total"))
+    order = Window.partitionBy(*groups).orderBy(
+        F.col("counterparty").isNull(), F.col("amount").desc(), F.col("counterparty"))
     top = (per.withColumn("rank", F.row_number().over(order).cast("int"))
-           .where(F.col("rank") <= k))
+           .where((F.col("rank") <= k) & F.col("counterparty").isNotNull()))
     return (top.join(totals, groups)
             .select(*groups, "rank", "counterparty", "amount", "n_payments",
                     (F.col("amount").cast("double") / F.col("year_total").cast("double"))

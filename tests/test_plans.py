@@ -60,3 +60,11 @@ def test_scans_read_only_needed_columns(spark, sf_small):
 def test_top_k_is_limited_per_group_before_the_final_rank(spark, sf_small):
     plan = _plan(spark, cash.top_counterparties(spark, sf_small))
     assert "WindowGroupLimit" in plan
+
+
+def test_year_totals_reuse_the_ranked_rows_shuffle(spark, sf_small):
+    df = cash.top_counterparties(spark, sf_small)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # the raw rows are de-duplicated once; the totals read the same shuffle output
+    assert "ReusedExchange" in final
