@@ -214,12 +214,10 @@ def statement_rows(metadata: DataFrame, ledger: DataFrame) -> DataFrame:
             .select(*STATEMENT_COLUMNS))
 
 
-def prepare(sheet_cells: DataFrame, mapping_rules: DataFrame, aliases: DataFrame,
-            statements: DataFrame | None = None,
-            required_columns: Sequence[str] = n.REQUIRED_COLUMNS,
-            required_metadata: Sequence[str] = n.REQUIRED_METADATA,
-            stored_wins: bool = False) -> dict[str, DataFrame]:
-    """Per-sheet tables of a batch: headers, metadata, column mapping and status.
+def sheet_tables(sheet_cells: DataFrame, mapping_rules: DataFrame, aliases: DataFrame,
+                 statements: DataFrame | None = None,
+                 stored_wins: bool = False) -> dict[str, DataFrame]:
+    """Per-sheet tables of a batch: headers, metadata and column mapping.
 
     They are small (one row per sheet, or per sheet and column) and feed
     several steps, so each is computed once and stored in the checkpoint
@@ -229,9 +227,19 @@ def prepare(sheet_cells: DataFrame, mapping_rules: DataFrame, aliases: DataFrame
     metadata = sheet_metadata(sheet_cells, aliases, statements, headers,
                               stored_wins).checkpoint()
     mapping = n.map_columns(sheet_cells, mapping_rules, headers).checkpoint()
-    status = ingest_status(sheet_cells, metadata, mapping, headers,
-                           required_columns, required_metadata).checkpoint()
-    return {"headers": headers, "metadata": metadata, "mapping": mapping, "status": status}
+    return {"headers": headers, "metadata": metadata, "mapping": mapping}
+
+
+def prepare(sheet_cells: DataFrame, mapping_rules: DataFrame, aliases: DataFrame,
+            statements: DataFrame | None = None,
+            required_columns: Sequence[str] = n.REQUIRED_COLUMNS,
+            required_metadata: Sequence[str] = n.REQUIRED_METADATA,
+            stored_wins: bool = False) -> dict[str, DataFrame]:
+    """The per-sheet tables of :func:`sheet_tables` plus each sheet's status."""
+    p = sheet_tables(sheet_cells, mapping_rules, aliases, statements, stored_wins)
+    p["status"] = ingest_status(sheet_cells, p["metadata"], p["mapping"], p["headers"],
+                                required_columns, required_metadata).checkpoint()
+    return p
 
 
 def ingest(sheet_cells: DataFrame, mapping_rules: DataFrame, aliases: DataFrame,

@@ -73,14 +73,16 @@ def ingest_status(spark: SparkSession, base: str) -> DataFrame:
 
 
 def project_ledger(spark: SparkSession, base: str) -> DataFrame:
-    """Ledger rows of every sheet with a header, ready or not."""
+    """Ledger rows of every sheet with a header, ready or not.
+
+    The per-sheet tables and the parsed body rows are each computed once
+    into the checkpoint folder; numbering reads the parsed copy.
+    """
     cells = _cells(spark, base)
-    headers = n.detect_headers(cells)
-    metadata = ig.sheet_metadata(cells, load(spark, base, "company_aliases"),
-                                 load(spark, base, "statements"), headers)
-    mapping = n.map_columns(cells, load(spark, base, "mapping_rules"), headers)
-    ledger, _rejects = ig.project_ledger(cells, mapping, metadata, headers)
-    return ledger
+    p = ig.sheet_tables(cells, load(spark, base, "mapping_rules"),
+                        load(spark, base, "company_aliases"), load(spark, base, "statements"))
+    typed = ig.typed_rows(cells, p["mapping"], p["metadata"], p["headers"]).checkpoint()
+    return ig.number_accepted(typed)
 
 
 def ingest_statement_batch(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
