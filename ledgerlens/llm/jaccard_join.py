@@ -16,13 +16,14 @@ slots) allow them to be alike.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import spans as sp
 from ledgerlens.llm import textarrays as ta
-from ledgerlens.session import scratch_path
+from ledgerlens.llm.staging import saved, saved_by_key
 
 ORDERS = 3
 SLOTS = 1 << 18
@@ -31,13 +32,7 @@ STARS = 2
 SHAPE = 256
 # Documents of one token that are compared at once; more are compared block by block.
 BLOCK = 2048
-
-
-def saved(rows: DataFrame, name: str) -> DataFrame:
-    """Write rows to the shared folder and read them back."""
-    path = scratch_path(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
+FILTER_BITS = 1 << 20
 
 
 def shingles(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,14 +80,26 @@ def slot_weights(texts: DataFrame, size: int) -> np.ndarray:
     for r in (texts.select("text").mapInArrow(count, "part int, counts binary").repartition("part")
               .mapInArrow(add, "part int, counts binary").collect()):
         counts[r["part"]] = np.frombuffer(r["counts"], np.int64)
-    return np.clip(np.log2(np.maximum(counts.reshape(-1) / max(1.0, counts.mean()), 1)), 0, 15).astype(np.uint64)
+    return np.clip(np.log2(np.maximum(counts.reshape(-1) / max(1.0, counts.mean()), 1)), 0, 15).astype(np.uint8)
 
 
-def prefixes(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: number of shingles, two keys and the shape of the whole set, its first tokens under each order."""
-    weights = slot_weights(texts, size)
-    schema = "doc_id long, n_shingles long, set_key long, set_check long, shape binary, " + ", ".join(
-        f"first_{i} array<long>" for i in range(ORDERS))
+def first_tokens(owner: np.ndarray, keys: np.ndarray, n: int, weights: np.ndarray, order: int,
+                 percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many tokens of each of n sets come first under one global order, and those tokens.
+
+    So many of a set's tokens can be missing from a set that is alike, and one more.
+    """
+    counts = np.bincount(owner, minlength=n)
+    first = np.where(counts > 0, counts - (percent * counts + 99) // 100 + 1, 0)
+    common = weights[(keys % np.uint64(SLOTS)).astype(np.int64)].astype(np.uint64) << np.uint64(59)
+    tokens = common | (ta.mixed(keys + np.uint64(10 + order)) >> np.uint64(5))
+    tokens = tokens[np.lexsort((tokens, owner))]
+    begins = np.cumsum(counts) - counts
+    return first, tokens[np.arange(len(tokens)) - begins[owner] < first[owner]]
+
+
+def described(texts: DataFrame, weights: np.ndarray, size: int, percent: int) -> DataFrame:
+    """Per document: number of shingles, two keys and the shape of the whole set, its first tokens."""
 
     def run(batches):
         for batch in batches:
@@ -101,29 +108,28 @@ def prefixes(texts: DataFrame, size: int, percent: int) -> DataFrame:
                 n = b - a
                 owner, keys = _sets(*shingles(data[offsets[a]: offsets[b]], offsets[a: b + 1] - offsets[a], size))
                 counts = np.bincount(owner, minlength=n)
-                ends = np.append(0, np.cumsum(counts))
-                whole = []
+                ends, whole = np.append(0, np.cumsum(counts)), []
                 for salt in (1, 2):
                     sums = np.append(np.uint64(0), np.cumsum(ta.mixed(keys + np.uint64(salt))))
                     whole.append((sums[ends[1:]] - sums[ends[:-1]]).view(np.int64))
                 slots = owner * SHAPE + (keys >> np.uint64(20) & np.uint64(SHAPE - 1)).astype(np.int64)
                 shape = np.minimum(np.bincount(slots, minlength=n * SHAPE), 255).astype(np.uint8).reshape(n, SHAPE)
-                # so many tokens of n can be missing from a set that is alike, and one more
-                first = np.where(counts > 0, counts - (percent * counts + 99) // 100 + 1, 0)
-                common = weights[(keys % np.uint64(SLOTS)).astype(np.int64)] << np.uint64(59)
-                lists = []
-                for i in range(ORDERS):
-                    tokens = common | (ta.mixed(keys + np.uint64(10 + i)) >> np.uint64(5))
-                    tokens = tokens[np.lexsort((tokens, owner))]
-                    taken = np.arange(len(tokens)) - ends[owner] < first[owner]
-                    lists.append(pa.ListArray.from_arrays(
-                        pa.array(np.append(0, np.cumsum(first)), pa.int32()), pa.array(tokens[taken].view(np.int64))))
+                first, tokens = first_tokens(owner, keys, n, weights, 0, percent)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(a, n), pa.array(counts, pa.int64()), *map(pa.array, whole),
-                     pa.array([x.tobytes() for x in shape], pa.binary()), *lists],
-                    names=["doc_id", "n_shingles", "set_key", "set_check", "shape", *(f"first_{i}" for i in range(ORDERS))])
+                     pa.array([x.tobytes() for x in shape], pa.binary()),
+                     pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(first)), pa.int32()),
+                                              pa.array(tokens.view(np.int64)))],
+                    names=["doc_id", "n_shingles", "set_key", "set_check", "shape", "first"])
+
+    return texts.mapInArrow(run, "doc_id long, n_shingles long, set_key long, set_check long, shape binary, "
+                                 "first array<long>")
 
-    return texts.mapInArrow(run, schema)
+
+def may_link(shape: np.ndarray, other: np.ndarray, total: np.ndarray, percent: int) -> np.ndarray:
+    """Whether two sets of ``total`` tokens together can be alike: their shapes differ by no more than they may."""
+    apart = np.abs(shape.astype(np.int16) - other).sum(1)
+    return (100 + percent) * apart <= (100 - percent) * total
 
 
 def cross_pairs(members: DataFrame, percent: int) -> DataFrame:
@@ -144,14 +150,13 @@ def cross_pairs(members: DataFrame, percent: int) -> DataFrame:
         ids, component, n, own = (table.column(c).to_numpy() for c in ("doc_id", "component", "n_shingles", "own"))
         if (component == component[0]).all():
             return None
-        shape = np.frombuffer(b"".join(table.column("shape").to_pylist()), np.uint8).reshape(-1, SHAPE).astype(np.int16)
+        shape = np.frombuffer(b"".join(table.column("shape").to_pylist()), np.uint8).reshape(-1, SHAPE)
         inner = table.column("low")[0].as_py() == table.column("high")[0].as_py()
         found = []
         for i in range(len(ids) - 1):
             later = np.arange(i + 1, len(ids))
             later = later[(component[later] != component[i]) & (inner | (own[later] != own[i]))]
-            apart = np.abs(shape[later] - shape[i]).sum(1)
-            near = later[(100 + percent) * apart <= (100 - percent) * (n[later] + n[i])]
+            near = later[may_link(shape[later], shape[i], n[later] + n[i], percent)]
             found += [(min(ids[i], ids[j]), max(ids[i], ids[j])) for j in near]
         return sp.batch([(int(a), int(b)) for a, b in found], "a long, b long")
 
@@ -173,31 +178,68 @@ def cross_pairs(members: DataFrame, percent: int) -> DataFrame:
     return dealt.repartition(*group).sortWithinPartitions(*group).mapInArrow(run, "a long, b long")
 
 
-def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts of the given doc_ids, one row each, stored by doc_id.
+
+    A filter of fixed size, one bit for each remainder of a doc_id, lets most
+    other texts stay where they are; the join behind it makes the choice exact.
+    """
+    bits = np.zeros(FILTER_BITS, bool)
+    # at most FILTER_BITS numbers
+    bits[[r[0] for r in ids.select(F.pmod("doc_id", F.lit(FILTER_BITS))).distinct().collect()]] = True
+    packed = np.packbits(bits)
+
+    @F.pandas_udf("boolean")
+    def may_be_asked(doc_id: pd.Series) -> pd.Series:
+        slot = doc_id.to_numpy() % FILTER_BITS
+        return pd.Series((packed[slot >> 3] >> (7 - (slot & 7)) & 1).astype(bool))
+
+    buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asked = texts.where(may_be_asked("doc_id")).join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return saved_by_key(asked, "doc_id", buckets)
+
+
+def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, weights: np.ndarray, size: int,
+             percent: int) -> DataFrame:
     """Pairs (a, b) that pass the filters of all orders, and whose whole sets are alike enough."""
-    orders = [f"first_{i}" for i in range(1, ORDERS)]
     side = lambda s: sets.select(F.col("doc_id").alias(s), F.col("n_shingles").alias(f"n_{s}"),
-                                 *[F.col(o).alias(f"{o}_{s}") for o in orders])
-    able = pairs.join(side("a"), "a").join(side("b"), "b").where(
-        100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    for o in orders:
-        able = able.where(F.arrays_overlap(f"{o}_a", f"{o}_b"))
-    able = saved(able.select("a", "b"), "candidate-pairs")
-    both = (able.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+                                 F.col("shape").alias(f"shape_{s}"))
+
+    def able(batches):
+        for batch in batches:
+            shapes = [np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SHAPE)
+                      for c in ("shape_a", "shape_b")]
+            total = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array(may_link(*shapes, total, percent)))
+
+    near = saved(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(able, "a long, b long"), "candidate-pairs")
+    texts = texts_of(texts, near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    both = (near.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
 
+    def shared(one: tuple, two: tuple, n: int) -> np.ndarray:
+        """How many elements two sets of each pair have in common."""
+        owner, keys = np.concatenate([one[0], two[0]]), np.concatenate([one[1], two[1]])
+        return np.bincount(owner, minlength=n) - np.bincount(_sets(owner, keys)[0], minlength=n)
+
     def compare(batches):
         for whole in batches:
             for begin in range(0, len(whole), 256):
                 batch = whole.slice(begin, 256)
-                n, sets_ = len(batch), []
+                n, pair = len(batch), []
                 for column in ("text_a", "text_b"):
                     offsets, data = ta.text_bytes(batch.column(column))
-                    sets_.append(_sets(*shingles(data[offsets[0]: offsets[-1]], offsets - offsets[0], size)))
-                owner, keys = (np.concatenate(x) for x in zip(*sets_))
-                union = np.bincount(_sets(owner, keys)[0], minlength=n)
-                shared = np.bincount(owner, minlength=n) - union
-                yield batch.select(["a", "b"]).filter(pa.array(100 * shared >= percent * union))
+                    pair.append(_sets(*shingles(data[offsets[0]: offsets[-1]], offsets - offsets[0], size)))
+                passed = np.ones(n, bool)
+                for order in range(1, ORDERS):
+                    firsts = [first_tokens(*s, n, weights, order, percent) for s in pair]
+                    passed &= shared(*((np.repeat(np.arange(n), count), tokens) for count, tokens in firsts), n) > 0
+                batch = batch.filter(pa.array(passed))
+                new = np.cumsum(passed) - 1
+                pair = [(new[owner[passed[owner]]], keys[passed[owner]]) for owner, keys in pair]
+                common = shared(*pair, len(batch))
+                union = sum(np.bincount(owner, minlength=len(batch)) for owner, _ in pair) - common
+                yield batch.select(["a", "b"]).filter(pa.array(100 * common >= percent * union))
 
     return both.mapInArrow(compare, "a long, b long")
 
@@ -230,16 +272,19 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
     by links. Null and empty texts have no shingles and no links. Rows that
     repeat a doc_id come out once per row, in one component.
     """
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sets = saved(prefixes(texts, size, percent), "shingle-sets")
+    weights = slot_weights(texts, size)
+    sets = saved(described(texts, weights, size, percent), "shingle-sets")
     same = ["n_shingles", "set_key", "set_check"]
-    columns = ["doc_id", "shape", *(f"first_{i}" for i in range(ORDERS))]
     # one document stands for all with an equal set
-    single = saved(sets.where("n_shingles > 0").groupBy(*same).agg(F.min(F.struct(*columns)).alias("one"))
-                   .select("one.*", *same), "distinct-sets")
-    tokens = single.select("doc_id", F.explode("first_0").alias("token"))
+    single = saved(sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("doc_id")), "distinct-sets")
+    tokens = (sets.select("doc_id", "first").join(single.select("doc_id"), "doc_id", "left_semi")
+              .select("doc_id", F.explode("first").alias("token")))
     shared = tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token")
     tokens = saved(tokens.join(shared, "token"), "shared-tokens")
+    shapes = saved_by_key(sets.select("doc_id", "n_shingles", "shape").join(single.select("doc_id"), "doc_id", "left_semi")
+                          .dropDuplicates(["doc_id"]), "doc_id", buckets)
 
     links, found = None, None
     for star in range(STARS + 1):
@@ -254,9 +299,8 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
             pairs = grouped.join(open_, "token").where(F.col("component") != F.col("hub.component")).select(
                 F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b"))
         else:
-            shapes = single.select("doc_id", "n_shingles", "shape")
             pairs = cross_pairs(grouped.join(open_.select("token"), "token").join(shapes, "doc_id"), percent)
-        new = saved(verified(pairs.distinct(), single, texts, size, percent), "verified-links")
+        new = saved(verified(pairs.distinct(), shapes, texts, weights, size, percent), "verified-links")
         links = new if links is None else links.unionByName(new)
         found = components(links)
 

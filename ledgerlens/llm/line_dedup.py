@@ -9,12 +9,10 @@ merging them, and joining a batch's own lines against them, needs no shuffle.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.session import scratch_path
+from ledgerlens.llm.staging import saved_by_key
 
 WHITE = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -43,15 +41,6 @@ class LineRuns:
         self.spark, self.fanout = spark, fanout
         self.buckets = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
         self.levels: list[list[DataFrame]] = []
-        self.tables: list[str] = []
-
-    def save(self, rows: DataFrame) -> DataFrame:
-        """Write rows bucketed and sorted by key, and read them back."""
-        name = f"line_run_{uuid.uuid4().hex}"
-        (rows.write.format("parquet").option("path", scratch_path(self.spark, name))
-         .bucketBy(self.buckets, "key").sortBy("key").saveAsTable(name))
-        self.tables.append(name)
-        return self.spark.table(name)
 
     def add(self, lines: DataFrame) -> None:
         """Add a batch's (key, check, doc_id) rows as a run, and compact full levels."""
@@ -60,7 +49,7 @@ class LineRuns:
         while True:
             if level == len(self.levels):
                 self.levels.append([])
-            self.levels[level].append(self.save(run))
+            self.levels[level].append(saved_by_key(run, "key", self.buckets))
             if len(self.levels[level]) < self.fanout:
                 return
             run = self.merged(self.levels[level])
@@ -79,11 +68,6 @@ class LineRuns:
                            F.greatest("last_doc", "other_doc").alias("last_doc")))
         return out
 
-    def forget(self) -> None:
-        """Remove the table names from the session's catalog; the files stay in the scratch folder."""
-        for name in self.tables:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-
 
 def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, batches: int = 4) -> DataFrame:
     """Remove long lines that many documents share, except in the largest doc_id.
@@ -99,7 +83,8 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, b
     spark = docs.sparkSession
     keyed = docs.select(F.col("doc_id").cast("long"), F.explode(long_keys(F.col("text"), min_chars)).alias("line"))
     runs = LineRuns(spark)
-    lines = runs.save(keyed.select("line.key", "line.check", "doc_id").repartition(runs.buckets, "key"))
+    lines = saved_by_key(keyed.select("line.key", "line.check", "doc_id").repartition(runs.buckets, "key"),
+                         "key", runs.buckets)
     for batch in range(batches):
         runs.add(lines.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
 
