@@ -576,7 +576,9 @@ _NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 def standard_amount(text: Column) -> Column:
     """A decimal amount from text with thousands separators, rounded half away from zero."""
     plain = F.regexp_replace(text, ",", "")
-    value = F.when(plain.rlike(_NUMBER), plain.try_cast("decimal(38,8)"))
+    # digits far behind the point can't change a rounding to two places, but a cast would round them first
+    short = F.regexp_replace(plain, r"(\.\d{18})\d+", "$1")
+    value = F.when(plain.rlike(_NUMBER), short.try_cast("decimal(38,18)"))
     return F.round(value, 2).try_cast("decimal(20,2)")
 
 
@@ -615,7 +617,7 @@ SELECT statement_id, row_no, position, cell_text,
     CASE WHEN regexp_matches(cell_text, '^[0-9]{{5}}$') AND TRY_CAST(cell_text AS INTEGER) BETWEEN 20000 AND 80000
          THEN CAST(DATE '1899-12-30' + TRY_CAST(cell_text AS INTEGER) AS DATE) END) AS as_date,
   CASE WHEN regexp_matches(replace(cell_text, ',', ''), '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$')
-       THEN TRY_CAST(round(TRY_CAST(replace(cell_text, ',', '') AS DECIMAL(38,8)), 2) AS DECIMAL(20,2)) END AS as_amount
+       THEN TRY_CAST(round(TRY_CAST(replace(cell_text, ',', '') AS DECIMAL(38,18)), 2) AS DECIMAL(20,2)) END AS as_amount
 FROM v
 """.replace("MARKERS", "'none', 'nan', 'null', '--', '—', 'n/a'")
 

@@ -29,9 +29,13 @@ def monthly_flows(spark: SparkSession, base: str) -> DataFrame:
     return cf.monthly_flows(load(spark, base, "ledger"), load(spark, base, "statements"))
 
 
-def category_breakdown(spark: SparkSession, base: str) -> DataFrame:
-    summary, _detail = cf.category_breakdown(load(spark, base, "ledger"))
-    return summary
+def category_breakdown(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write the breakdown and the payment rows behind each group; return the breakdown."""
+    out = out_dir or scratch_path(spark, "category-breakdown")
+    summary, detail = cf.category_breakdown(load(spark, base, "ledger"))
+    detail.write.mode("overwrite").parquet(f"{out}/payments")
+    summary.write.mode("overwrite").parquet(f"{out}/summary")
+    return spark.read.parquet(f"{out}/summary")
 
 
 def top_counterparties(spark: SparkSession, base: str) -> DataFrame:
@@ -69,6 +73,6 @@ def company_cash_report(spark: SparkSession, base: str, out_dir: str | None = No
     daily = cf.consolidated_positions(
         cf.daily_positions(load(spark, base, "ledger"), load(spark, base, "statements")))
     daily.write.mode("overwrite").partitionBy("company").parquet(f"{out}/daily")
-    monthly = cf.monthly_cash_report(spark.read.parquet(f"{out}/daily"))
+    monthly = cf.monthly_cash_report(spark.read.schema(daily.schema).parquet(f"{out}/daily"))
     monthly.write.mode("overwrite").parquet(f"{out}/monthly")
     return spark.read.parquet(f"{out}/monthly")

@@ -144,11 +144,8 @@ def keyword_label_stream(ledger_stream: DataFrame, rules: DataFrame) -> DataFram
     The compiled rules are a small static table embedded in the plan, as in
     batch labelling, so each micro-batch is labelled without a join.
     """
-    rule_list = c.inline_rule_list(rules)
-    if rule_list is None:
-        raise ValueError("rule set too large to embed; label in batch with the gram join")
     rows = ledger_stream.dropDuplicates(["statement_id", "row_no"])
-    label = c.rule_label_column(rule_list)
+    label = c.rule_label_column(c.rule_list(rules))
     return rows.select("company", "batch_id", "statement_id", "row_no", label.alias("rule_label"),
                        F.coalesce(label, F.col("category")).alias("category"))
 

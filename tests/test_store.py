@@ -124,13 +124,20 @@ def test_replace_statements_is_keyed_and_repeatable(spark, odd_dir, tmp_path):
     assert os.path.isdir(path)
 
 
-def test_replace_refuses_to_empty_a_partition(spark, odd_dir, tmp_path):
+def test_replace_moves_the_only_statements_of_a_partition(spark, odd_dir, tmp_path):
     ledger = load(spark, odd_dir, "ledger").where(F.col("company").isNotNull())
     path = str(tmp_path / "store")
     sinks.replace_statements(spark, ledger, path)
     one = ledger.select("company", "batch_id").distinct().limit(1).collect()[0]
     moved = (ledger.where((F.col("company") == one.company) & (F.col("batch_id") == one.batch_id))
              .withColumn("batch_id", F.lit("moved")))
-    with pytest.raises(ValueError):
-        sinks.replace_statements(spark, moved, path)
+    stored = sinks.replace_statements(spark, moved, path)
+    assert stored.count() == ledger.count()
+    assert stored.where((F.col("company") == one.company) & (F.col("batch_id") == one.batch_id)).isEmpty()
     assert sinks.replace_statements(spark, ledger.limit(0), path).count() == ledger.count()
+
+
+def test_csv_export_keeps_line_breaks(spark, odd_dir, tmp_path):
+    ledger = load(spark, odd_dir, "ledger").limit(3).withColumn("memo", F.lit("one\ntwo"))
+    sinks.export_batch(ledger, str(tmp_path / "out"), "csv")
+    assert [r.memo for r in sinks.read_export(spark, str(tmp_path / "out"), "csv").collect()] == ["one\ntwo"] * 3
