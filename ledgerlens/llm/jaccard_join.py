@@ -196,7 +196,7 @@ def texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
 
     buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     asked = texts.where(may_be_asked("doc_id")).join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return saved_by_key(asked, "doc_id", buckets)
+    return saved_by_key(asked, ["doc_id"], buckets)
 
 
 def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, weights: np.ndarray, size: int,
@@ -284,7 +284,7 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
     shared = tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token")
     tokens = saved(tokens.join(shared, "token"), "shared-tokens")
     shapes = saved_by_key(sets.select("doc_id", "n_shingles", "shape").join(single.select("doc_id"), "doc_id", "left_semi")
-                          .dropDuplicates(["doc_id"]), "doc_id", buckets)
+                          .dropDuplicates(["doc_id"]), ["doc_id"], buckets)
 
     links, found = None, None
     for star in range(STARS + 1):

@@ -3,16 +3,19 @@
 Documents arrive in batches. Each batch adds one sorted run: per line key, how
 many documents hold it and the largest doc_id that does. When a level has
 ``fanout`` runs they are merged into one run of the next level, so an index of
-any age has few runs. Runs are bucketed and sorted by key in the same way, so
-merging them, and joining a batch's own lines against them, needs no shuffle.
+any age has few runs. Runs are bucketed and sorted by key in the same way, and a
+batch's lines are counted before they are moved, so a line that stands in a third
+of all documents costs no more than a rare one.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.staging import saved_by_key
+from ledgerlens.llm.staging import saved, saved_by_key
 
 WHITE = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -49,7 +52,7 @@ class LineRuns:
         while True:
             if level == len(self.levels):
                 self.levels.append([])
-            self.levels[level].append(saved_by_key(run, "key", self.buckets))
+            self.levels[level].append(saved_by_key(run, ["key", "check"], self.buckets))
             if len(self.levels[level]) < self.fanout:
                 return
             run = self.merged(self.levels[level])
@@ -59,14 +62,8 @@ class LineRuns:
     def merged(self, runs: list[DataFrame] | None = None) -> DataFrame:
         """One run out of several (by default all): counts added, the largest doc_id kept."""
         runs = runs if runs is not None else [r for level in self.levels for r in level]
-        out = runs[0]
-        for run in runs[1:]:
-            other = run.withColumnsRenamed({"n_docs": "more_docs", "last_doc": "other_doc"})
-            out = (out.join(other, ["key", "check"], "full_outer")
-                   .select("key", "check",
-                           (F.coalesce("n_docs", F.lit(0)) + F.coalesce("more_docs", F.lit(0))).alias("n_docs"),
-                           F.greatest("last_doc", "other_doc").alias("last_doc")))
-        return out
+        return (reduce(DataFrame.unionByName, runs).groupBy("key", "check")
+                .agg(F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc")))
 
 
 def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, batches: int = 4) -> DataFrame:
@@ -83,12 +80,12 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, b
     spark = docs.sparkSession
     keyed = docs.select(F.col("doc_id").cast("long"), F.explode(long_keys(F.col("text"), min_chars)).alias("line"))
     runs = LineRuns(spark)
-    lines = saved_by_key(keyed.select("line.key", "line.check", "doc_id").repartition(runs.buckets, "key"),
-                         "key", runs.buckets)
+    lines = saved(keyed.select("line.key", "line.check", "doc_id"), "lines")
     for batch in range(batches):
         runs.add(lines.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
 
-    common = runs.merged().where(F.col("n_docs") >= min_docs)
+    # read back without buckets, so that a join with a very common line can be split
+    common = saved(runs.merged().where(F.col("n_docs") >= min_docs), "common-lines")
     dropped = (lines.join(common, ["key", "check"]).where(F.col("doc_id") != F.col("last_doc"))
                .groupBy("doc_id").agg(F.collect_set("key").alias("__keys")))
 

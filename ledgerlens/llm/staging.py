@@ -16,9 +16,9 @@ def saved(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def saved_by_key(rows: DataFrame, key: str, buckets: int) -> DataFrame:
-    """Write rows bucketed and sorted by ``key``, so that later joins on it don't move them."""
+def saved_by_key(rows: DataFrame, keys: list[str], buckets: int) -> DataFrame:
+    """Write rows bucketed and sorted by all ``keys``, so that grouping by them again doesn't move the rows."""
     name = f"staged_{uuid.uuid4().hex}"
     (rows.write.format("parquet").option("path", scratch_path(rows.sparkSession, name))
-     .bucketBy(buckets, key).sortBy(key).saveAsTable(name))
+     .bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(name))
     return rows.sparkSession.table(name)
