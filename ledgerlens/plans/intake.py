@@ -10,7 +10,7 @@ from ledgerlens.operators import normalize as n
 from ledgerlens.operators import verify as v
 from ledgerlens.schemas import LEDGER
 from ledgerlens.session import scratch_path
-from ledgerlens.sources.sinks import replace_statements
+from ledgerlens.sources.sinks import replace_rows_of, replace_statements
 from ledgerlens.sources.tables import load
 
 
@@ -88,15 +88,17 @@ def project_ledger(spark: SparkSession, base: str) -> DataFrame:
 def ingest_statement_batch(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Ingest every raw sheet and save ledger, statements, status and rejects under ``out_dir``.
 
-    The ledger is saved by statement key into ``out_dir/ledger`` (a re-sent
-    statement replaces its earlier rows). Returns the status table with the
+    All four are saved by statement key: a re-sent statement replaces its
+    earlier rows, and those of earlier batches stay. A re-sent sheet that is
+    held back only changes its status. Returns the status table with the
     number of ledger rows and rejects per sheet.
     """
     out = out_dir or scratch_path(spark, "ingest")
     parts = _ingest(spark, base)
-    parts["status"].write.mode("overwrite").parquet(f"{out}/status")
-    parts["rejects"].write.mode("overwrite").parquet(f"{out}/rejects")
-    parts["statements"].write.mode("overwrite").parquet(f"{out}/statements")
+    accepted = parts["statements"]
+    replace_rows_of(spark, parts["status"], parts["status"], f"{out}/status")
+    replace_rows_of(spark, accepted, parts["rejects"], f"{out}/rejects")
+    replace_rows_of(spark, accepted, accepted, f"{out}/statements")
     replace_statements(spark, parts["ledger"], f"{out}/ledger")
     ledger = spark.read.schema(LEDGER).parquet(f"{out}/ledger")
     rows = ledger.groupBy("statement_id").agg(F.count(F.lit(1)).alias("n_ledger_rows"))

@@ -10,7 +10,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.plans import store
+from ledgerlens.plans import intake, store
 from ledgerlens.sources import files as fl
 from ledgerlens.sources import sinks
 from ledgerlens.sources.tables import load
@@ -137,6 +137,23 @@ def test_replace_moves_the_only_statements_of_a_partition(spark, odd_dir, tmp_pa
     assert sinks.replace_statements(spark, ledger.limit(0), path).count() == ledger.count()
 
 
+def test_second_batch_keeps_what_the_first_one_saved(spark, sf_small, tmp_path):
+    sheets = load(spark, sf_small, "sheet_cells")
+    half = F.pmod(F.crc32("statement_id"), F.lit(2))
+    out, seen = str(tmp_path / "out"), []
+    for part in (0, 1, 1):
+        base = tmp_path / f"batch-{len(seen)}"
+        sheets.where(half == part).write.parquet(str(base / "sheet_cells.parquet"))
+        for name in ("mapping_rules", "company_aliases", "statements"):
+            load(spark, sf_small, name).write.parquet(str(base / f"{name}.parquet"))
+        seen.append(intake.ingest_statement_batch(spark, str(base), out).count())
+    assert seen[0] < seen[1] == seen[2] == sheets.select("statement_id").distinct().count()
+    whole = str(tmp_path / "whole")
+    intake.ingest_statement_batch(spark, sf_small, whole)
+    for table in ("ledger", "statements", "rejects"):
+        assert spark.read.parquet(f"{out}/{table}").count() == spark.read.parquet(f"{whole}/{table}").count() > 0
+
+
 def test_csv_export_keeps_line_breaks(spark, odd_dir, tmp_path):
     ledger = load(spark, odd_dir, "ledger").limit(3).withColumn("memo", F.lit("one\ntwo"))
     sinks.export_batch(ledger, str(tmp_path / "out"), "csv")
