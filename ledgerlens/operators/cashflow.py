@@ -144,9 +144,10 @@ daily AS (
 DAILY_POSITIONS_SQL = f"WITH {_DAILY_CTE} SELECT * FROM daily"
 
 
-def consolidated_positions(daily: DataFrame) -> DataFrame:
-    """Sum the daily series of all statements per company, batch and day."""
-    return daily.groupBy("company", "batch_id", "day").agg(
+def consolidated_positions(daily: DataFrame,
+                           keys: tuple[str, ...] = ("company", "batch_id", "day")) -> DataFrame:
+    """Sum the daily series of all statements per company, batch and day, or per other ``keys``."""
+    return daily.groupBy(*keys).agg(
         F.sum("inflow").cast(SUM_TYPE).alias("inflow"),
         F.sum("outflow").cast(SUM_TYPE).alias("outflow"),
         F.sum(F.coalesce("closing_balance", F.lit(0))).cast(SUM_TYPE).alias("balance"),

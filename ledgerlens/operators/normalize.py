@@ -507,6 +507,63 @@ mapped AS (
 MAP_COLUMNS_SQL = f"WITH {_MAP_CTE} SELECT * FROM mapped"
 
 
+def header_clashes(sheet_cells: DataFrame, mapping_rules: DataFrame) -> DataFrame:
+    """Sheets in which several headers map to one ledger column, and the rows that lose a value.
+
+    Only one of the clashing headers is used: the rightmost, or the one that
+    the company's template names. ``n_lost`` counts the rows in which another
+    of them holds a value.
+    """
+    headers = detect_headers(sheet_cells)
+    syn = _literal_map({s: col for col, ss in COLUMN_SYNONYMS.items() for s in ss})
+    found = (headers.select("statement_id", "header_row", F.posexplode("header").alias("pos", "cell"))
+             .withColumn("target_column", F.try_element_at(syn, F.col("cell")))
+             .where(F.col("target_column").isNotNull())
+             .groupBy("statement_id", "header_row", "target_column")
+             .agg(F.array_sort(F.collect_list(F.struct((F.col("pos") + 1).alias("position"), "cell"))).alias("hits"))
+             .where(F.size("hits") > 1))
+    used = map_columns(sheet_cells, mapping_rules, headers).select(
+        "statement_id", "target_column", F.col("position").alias("used_position"))
+    clashes = (found.join(used, ["statement_id", "target_column"], "left")
+               .select("statement_id", "header_row", "target_column", F.col("hits.cell").alias("headers"),
+                       F.col("hits.position").alias("positions"), "used_position"))
+    unused = F.filter("positions", lambda p: ~p.eqNullSafe(F.col("used_position")))
+    lost = (_rows(sheet_cells).select("statement_id", "row_no", "cells")
+            .join(clashes.select("statement_id", "header_row", "target_column", unused.alias("unused")),
+                  "statement_id")
+            .where((F.col("row_no") > F.col("header_row"))
+                   & F.exists("unused", lambda p: standard_text(F.get(F.col("cells"), p - 1)).isNotNull()))
+            .groupBy("statement_id", "target_column").agg(F.count(F.lit(1)).alias("n_lost")))
+    return clashes.join(lost, ["statement_id", "target_column"], "left").select(
+        "statement_id", "target_column", "headers", "positions", "used_position",
+        F.coalesce("n_lost", F.lit(0)).alias("n_lost"))
+
+
+_MARKERS_SQL = ", ".join(f"'{m}'" for m in BLANK_MARKERS)
+HEADER_CLASHES_SQL = f"""WITH {_MAP_CTE},
+hit AS (
+  SELECT hp.statement_id, syn.target_column, CAST(hp.pos AS INTEGER) AS pos, hp.header[hp.pos] AS cell
+  FROM hp JOIN syn ON syn.cell = hp.header[hp.pos]),
+clash AS (
+  SELECT statement_id, target_column, list(cell ORDER BY pos) AS headers, list(pos ORDER BY pos) AS positions
+  FROM hit GROUP BY ALL HAVING count(*) > 1),
+c AS (
+  SELECT clash.*, m.position AS used_position
+  FROM clash LEFT JOIN mapped m USING (statement_id, target_column)),
+body AS (
+  SELECT s.statement_id, s.row_no, s.cells FROM sheet_cells s JOIN hdr h USING (statement_id)
+  WHERE s.error IS NULL AND s.cells IS NOT NULL AND s.row_no > h.header_row),
+cell AS (
+  SELECT c.statement_id, c.target_column, b.row_no, {trim_sql('b.cells[hit.pos]')} AS value
+  FROM c JOIN hit USING (statement_id, target_column) JOIN body b USING (statement_id)
+  WHERE hit.pos IS DISTINCT FROM c.used_position),
+lost AS (
+  SELECT statement_id, target_column, count(DISTINCT row_no) AS n_lost FROM cell
+  WHERE value <> '' AND lower(value) NOT IN ({_MARKERS_SQL}) GROUP BY ALL)
+SELECT c.*, coalesce(n_lost, 0) AS n_lost FROM c LEFT JOIN lost USING (statement_id, target_column)
+"""
+
+
 def upsert_mapping_rules(mapping_rules: DataFrame, sheet_cells: DataFrame) -> DataFrame:
     """Current rule per company, template and column, flagged when its header exists.
 

@@ -46,6 +46,10 @@ def map_columns(spark: SparkSession, base: str) -> DataFrame:
     return n.map_columns(_cells(spark, base), load(spark, base, "mapping_rules"))
 
 
+def header_clashes(spark: SparkSession, base: str) -> DataFrame:
+    return n.header_clashes(_cells(spark, base), load(spark, base, "mapping_rules"))
+
+
 def standardize_values(spark: SparkSession, base: str) -> DataFrame:
     return n.standardize_values(_cells(spark, base))
 
