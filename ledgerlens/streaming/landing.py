@@ -4,9 +4,8 @@ The landing tree is ``landing/<company>/<delivery>/<account>_<year>.csv``.
 Spark's file stream picks up new files; each micro-batch decodes them on
 the executors, runs the batch ingest and saves the ledger by statement key.
 The statement key is derived from company and file name only, so a
-corrected copy of a file in a later delivery replaces the earlier rows
-(which keep the batch they were first stored under). Within one
-micro-batch the latest delivery of a file wins.
+corrected copy of a file in a later delivery replaces the earlier rows.
+The latest delivery of a file wins, also when an older one arrives after it.
 """
 
 from __future__ import annotations
@@ -16,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.operators.ingest import ingest
-from ledgerlens.schemas import LEDGER, LEDGER_COLUMNS, STATEMENTS
+from ledgerlens.schemas import STATEMENTS
 from ledgerlens.sources import files as fl
 from ledgerlens.sources.sinks import replace_statements
-from ledgerlens.streaming.streams import merge_updates
+from ledgerlens.streaming.streams import merge_updates, read_current
 
 # Statement exports as landed carry no time, type or counterparty-account
 # columns; those are empty on purpose, and the holder, bank and currency are
@@ -71,32 +70,26 @@ def file_name_metadata(sheets: DataFrame) -> DataFrame:
     return one.select(*[cols[f.name].alias(f.name) for f in STATEMENTS.fields])
 
 
-def _keep_stored_batch(spark: SparkSession, ledger: DataFrame, store: str) -> DataFrame:
-    """Rows of statements already stored keep their stored batch, so a corrected
-    delivery replaces them inside the same partition."""
-    if not _exists(spark, store):
-        return ledger
-    stored = (spark.read.schema(LEDGER).parquet(store)
-              .select("statement_id", F.col("batch_id").alias("stored_batch")).distinct())
-    return (ledger.join(stored, "statement_id", "left")
-            .withColumn("batch_id", F.coalesce("stored_batch", "batch_id"))
-            .select(*LEDGER_COLUMNS))
+def without_outdated(sheets: DataFrame, status: DataFrame | None) -> DataFrame:
+    """Sheets without those of which ``status`` knows a later delivery.
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    The status table has one row per statement, so the stored ledger isn't read.
+    """
+    if status is None:
+        return sheets
+    known = status.select(F.col("statement_id").alias("known_id"), F.col("batch_id").alias("known_batch"))
+    return sheets.join(known, (F.col("statement_id") == F.col("known_id"))
+                       & (F.col("known_batch") > F.col("batch_id")), "left_anti")
 
 
 def ingest_landed_batch(spark: SparkSession, files: DataFrame, batch_id: int, store: str,
                         status_table: str, mapping_rules: DataFrame, aliases: DataFrame) -> None:
     """Ingest one micro-batch of landed files into the ledger store and the status table."""
-    sheets = landing_sheets(files).persist()
+    sheets = without_outdated(landing_sheets(files), read_current(spark, status_table)).persist()
     try:
         parts = ingest(sheets, mapping_rules, aliases, file_name_metadata(sheets),
                        LANDING_REQUIRED_COLUMNS, LANDING_REQUIRED_METADATA, stored_wins=True)
-        replace_statements(spark, _keep_stored_batch(spark, parts["ledger"], store), store)
+        replace_statements(spark, parts["ledger"], store)
         status = parts["status"].select(
             "statement_id", "company", "batch_id", "file", "status",
             F.concat_ws(",", "unmapped_columns").alias("unmapped_columns"),

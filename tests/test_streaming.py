@@ -93,7 +93,12 @@ def test_landing_stream_replaces_a_corrected_delivery(spark, tmp_path):
     ld.ingest_landing_stream(spark, str(root / "landing"), store, status, ckpt, rules, aliases)
     rows = sorted(spark.read.parquet(store).collect(), key=lambda r: r.row_no)
     assert [(r.row_no, r.counterparty, r.batch_id) for r in rows] == [
-        (1, "Bolt", "20220101_u1"), (2, "Core", "20220101_u1")]
+        (1, "Bolt", "20220301_u1"), (2, "Core", "20220301_u1")]
     assert str(rows[1].outflow) == "10.00"
     current = st.read_current(spark, status).collect()
     assert [(r.status, r.batch_id) for r in current] == [("ready", "20220301_u1")]
+    # an older delivery that arrives late changes nothing
+    _land(root, "landing/acme/20220201_u1/6214005000000267_2020.csv", first)
+    ld.ingest_landing_stream(spark, str(root / "landing"), store, status, ckpt, rules, aliases)
+    assert sorted(spark.read.parquet(store).collect(), key=lambda r: r.row_no) == rows
+    assert st.read_current(spark, status).collect() == current
