@@ -1,35 +1,38 @@
 """Exact top-k search by inner product as a Voronoi join.
 
 Vectors are lifted by one coordinate so that the largest inner product is the
-smallest distance. Pivots, a small sample, divide the space. From each cell's
-summary (its few smallest distances to the pivot) follows how far a group's
-k nearest can lie at most, so only the rows that may be among them are sent to
-the group. Groups and rows travel in blocks, and each pair of blocks is solved
-by one matrix product.
+smallest distance. Pivots, a small sample, divide the space into cells. From
+the cells' summaries (their few smallest distances to the pivot and the largest)
+follows how far a query's k nearest can lie at most, and which cells may hold
+them. Every row stays in its own cell; the queries, of which there are far
+fewer, are repeated for the cells that they need. Queries and rows travel in
+blocks, and each pair of blocks is solved by one matrix product.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PIVOTS = 48
 BLOCK = 4096
-BLOCKS = "cell int, ids binary, vectors binary"
+BLOCKS = "part int, ids binary, vectors binary"
 
 
 def _matrix(column: pa.Array, scale: int) -> tuple[np.ndarray, np.ndarray]:
     """Whole-number vectors as rows, and which input rows they are; broken vectors are left out."""
-    rows, kept = [], []
-    for i, vector in enumerate(column.to_pylist()):
-        if vector and None not in vector:
-            array = np.array(vector, np.float64)
-            if np.isfinite(array).all():
-                rows.append(np.floor(array * scale))
-                kept.append(i)
-    return np.array(rows), np.array(kept, np.int64)
+    kept = np.flatnonzero(pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False))
+    if not len(kept):
+        return np.empty((0, 0)), kept
+    rows = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(kept), -1)
+    whole = np.isfinite(rows).all(1)
+    return np.floor(rows[whole] * scale), kept[whole]
 
 
 def _distances(vectors: np.ndarray, extra: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -39,8 +42,28 @@ def _distances(vectors: np.ndarray, extra: np.ndarray, pivots: np.ndarray) -> np
     return np.sqrt(np.maximum(squares, 0))
 
 
-def _blocks(cell: int, ids: np.ndarray, vectors: np.ndarray) -> list[tuple]:
-    return [(cell, ids[i: i + BLOCK].tobytes(), vectors[i: i + BLOCK].tobytes()) for i in range(0, len(ids), BLOCK)]
+class _Blocks:
+    """Gathers the vectors of each part until they fill a block."""
+
+    def __init__(self, kind: type):
+        self.kind, self.waiting, self.sizes = kind, defaultdict(list), defaultdict(int)
+
+    def add(self, part: int, ids: np.ndarray, vectors: np.ndarray):
+        for i in range(0, len(ids), BLOCK):
+            self.waiting[part].append((ids[i: i + BLOCK], vectors[i: i + BLOCK].astype(self.kind)))
+            self.sizes[part] += len(ids[i: i + BLOCK])
+            if self.sizes[part] >= BLOCK:
+                yield self.block(part)
+
+    def block(self, part: int) -> pa.RecordBatch:
+        ids, vectors = zip(*self.waiting.pop(part))
+        del self.sizes[part]
+        return _batch([(part, np.concatenate(ids).tobytes(), np.concatenate(vectors).tobytes())],
+                      [pa.int32(), pa.binary(), pa.binary()], ["part", "ids", "vectors"])
+
+    def rest(self):
+        for part in list(self.waiting):
+            yield self.block(part)
 
 
 def _batch(rows: list[tuple], types: list[pa.DataType], names: list[str]) -> pa.RecordBatch:
@@ -76,70 +99,86 @@ def top_k(vectors: DataFrame, is_query, k: int = 5, scale: int = 256) -> DataFra
     pivots = np.unique(_matrix(sample.column(0).combine_chunks(), scale)[0], axis=0)[:PIVOTS]
     pivots = np.hstack([pivots, np.sqrt(np.maximum(largest - (pivots ** 2).sum(1), 0))[:, None]])
 
+    # the smallest types that hold components and scores exactly
+    kind = np.int16 if largest < 32767 ** 2 else np.float64
+    exact = np.float32 if largest < 1 << 24 else np.float64
+
+    def to_pivots(matrix):
+        return _distances(matrix, np.sqrt(np.maximum(largest - (matrix ** 2).sum(1), 0)), pivots)
+
     def summarise(batches):
-        """Per cell the smallest distances of any row, and the largest of a query."""
-        near, reach = {}, {}
+        """Per cell the smallest distances of any row, the largest, and the number of rows."""
+        near, farthest, count = {}, defaultdict(float), defaultdict(int)
         for batch in batches:
             matrix, kept = _matrix(batch.column("embedding"), scale)
             if not len(kept):
                 continue
-            far = _distances(matrix, np.sqrt(np.maximum(largest - (matrix ** 2).sum(1), 0)), pivots)
+            far = to_pivots(matrix)
             cell = far.argmin(1)
             for c in np.unique(cell):
-                near[c] = np.sort(np.append(near.get(c, []), far[cell == c, c]))[: k + 1]
-            asks = np.array(batch.column("is_query"))[kept]
-            if asks.any():
-                far = _distances(matrix[asks], np.zeros(asks.sum()), pivots)
-                cell = far.argmin(1)
-                for c in np.unique(cell):
-                    reach[c] = max(reach.get(c, 0.0), float(far[cell == c, c].max()))
-        found = [(int(c), float(d), False) for c, ds in near.items() for d in ds]
-        found += [(int(c), d, True) for c, d in reach.items()]
-        yield _batch(found, [pa.int32(), pa.float64(), pa.bool_()], ["cell", "distance", "asks"])
-
-    summary = rows.mapInArrow(summarise, "cell int, distance double, asks boolean")
-    nearest = Window.partitionBy("cell").orderBy("distance")
-    # at most k + 1 distances of each pivot
-    near = (summary.where("not asks").withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= k + 1)
-            .select("cell", "distance").collect())
-    reach = {r["cell"]: r["distance"] for r in
-             summary.where("asks").groupBy("cell").agg(F.max("distance").alias("distance")).collect()}
-    between = _distances(pivots[:, :-1], pivots[:, -1], pivots)
-    bound = {}
-    for c, radius in reach.items():
-        upper = np.sort([radius + between[c, r["cell"]] + r["distance"] for r in near])
-        bound[c] = (upper[k] if len(upper) > k else np.inf) + radius
-
-    def send(batches):
-        """The rows that each group of queries may need, in blocks."""
+                own = far[cell == c, c]
+                near[c] = np.sort(np.append(near.get(c, []), own))[: k + 1]
+                farthest[c], count[c] = max(farthest[c], own.max()), count[c] + len(own)
+        yield _batch([(int(c), float(d), float(farthest[c]), 0 if i else count[c])
+                      for c, ds in near.items() for i, d in enumerate(ds)],
+                     [pa.int32(), pa.float64(), pa.float64(), pa.int64()], ["cell", "distance", "farthest", "rows"])
+
+    cell = Window.partitionBy("cell")
+    # at most k + 1 rows of each pivot
+    summary = (rows.mapInArrow(summarise, "cell int, distance double, farthest double, rows long")
+               .select("cell", "distance", F.row_number().over(cell.orderBy("distance")).alias("n"),
+                       F.max("farthest").over(cell).alias("farthest"), F.sum("rows").over(cell).alias("rows"))
+               .where(F.col("n") <= k + 1).collect())
+    near_cell = np.array([r["cell"] for r in summary])
+    near = np.array([r["distance"] for r in summary])
+    cells = {r["cell"]: r for r in summary}
+    total = sum(r["rows"] for r in cells.values())
+    # a cell with many rows is dealt over several parts, fewer than two for each pivot in all
+    parts, first = {}, 0
+    for c, r in cells.items():
+        n = -(-r["rows"] * PIVOTS // total)
+        parts[c], first = range(first, first + n), first + n
+
+    def keep(batches):
+        """All rows, in blocks of their own cell."""
+        blocks, turn = _Blocks(kind), TaskContext.get().partitionId()
         for batch in batches:
             matrix, kept = _matrix(batch.column("embedding"), scale)
             if not len(kept):
                 continue
             ids = np.array(batch.column("vec_id"))[kept]
-            far = _distances(matrix, np.sqrt(np.maximum(largest - (matrix ** 2).sum(1), 0)), pivots)
-            for c, limit in bound.items():
-                need = far[:, c] <= limit * (1 + 1e-9) + 1e-3
-                yield _batch(_blocks(c, ids[need], matrix[need]), [pa.int32(), pa.binary(), pa.binary()],
-                             ["cell", "ids", "vectors"])
+            cell = to_pivots(matrix).argmin(1)
+            for c in np.unique(cell):
+                at = np.flatnonzero(cell == c)
+                for i, part in enumerate(parts[c]):
+                    mine = at[(i + turn) % len(parts[c]):: len(parts[c])]
+                    yield from blocks.add(part, ids[mine], matrix[mine])
+        yield from blocks.rest()
 
     def ask(batches):
+        """The queries, in blocks for each cell that may hold one of their k nearest."""
+        blocks = _Blocks(kind)
         for batch in batches:
             matrix, kept = _matrix(batch.column("embedding"), scale)
             if not len(kept):
                 continue
             ids = np.array(batch.column("vec_id"))[kept]
-            cell = _distances(matrix, np.zeros(len(matrix)), pivots).argmin(1)
-            for c in np.unique(cell):
-                yield _batch(_blocks(int(c), ids[cell == c], matrix[cell == c]),
-                             [pa.int32(), pa.binary(), pa.binary()], ["cell", "ids", "vectors"])
+            far = _distances(matrix, np.zeros(len(matrix)), pivots)
+            upper = far[:, near_cell] + near
+            limit = np.partition(upper, k, axis=1)[:, k] if len(near) > k else np.full(len(ids), np.inf)
+            for c, r in cells.items():
+                need = far[:, c] - r["farthest"] <= limit * (1 + 1e-9) + 1e-3
+                for part in parts[c]:
+                    yield from blocks.add(part, ids[need], matrix[need])
+        yield from blocks.rest()
 
     def solve(batches):
         for batch in batches:
             for asked, asking, held, holding in zip(*(batch.column(c).to_pylist() for c in (
                     "query_ids", "queries", "ids", "vectors"))):
                 asked, held = np.frombuffer(asked, np.int64), np.frombuffer(held, np.int64)
-                scores = (np.frombuffer(asking).reshape(len(asked), -1) @ np.frombuffer(holding).reshape(len(held), -1).T)
+                scores = (np.frombuffer(asking, kind).reshape(len(asked), -1).astype(exact)
+                          @ np.frombuffer(holding, kind).reshape(len(held), -1).astype(exact).T)
                 found = []
                 for query, row in zip(asked, scores):
                     own = np.where(held == query, -np.inf, row)
@@ -151,7 +190,7 @@ def top_k(vectors: DataFrame, is_query, k: int = 5, scale: int = 256) -> DataFra
 
     queries = rows.where("is_query").mapInArrow(ask, BLOCKS).withColumnsRenamed(
         {"ids": "query_ids", "vectors": "queries"})
-    pairs = queries.join(rows.mapInArrow(send, BLOCKS), "cell").repartition("query_ids", "ids")
+    pairs = queries.join(rows.mapInArrow(keep, BLOCKS), "part")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (pairs.mapInArrow(solve, "query_id long, vec_id long, score long")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
