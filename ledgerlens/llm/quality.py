@@ -3,16 +3,18 @@
 Every document is measured once. The measures go into mergeable quantile
 sketches: counts over bins that grow by a fixed ratio, so sketches of any two
 parts of the corpus add up, and the answer does not depend on how rows were
-spread. Each (language, source) gets its own limits from its sketch; a thin
-group takes those of its language, then of the whole corpus. The limits are
-joined back to the documents and decide who stays.
+spread. Each (language, source) gets its own limits from its sketch. They stay
+near those of its language, and these near those of the whole corpus, so a
+source or language full of junk can't make junk its norm. A thin group takes
+the limits of its language, then of the corpus. The limits are joined back to
+the documents and decide who stays.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import textarrays as ta
@@ -23,12 +25,19 @@ SYMBOLS = b"#*$%&|<>"
 # ratio of neighbouring bin edges: a quantile is off by less than 2 %
 GROWTH = 1.02
 MIN_ROWS = 100
-# A limit lies this many inter-quantile distances (median to upper quartile)
-# beyond the upper quartile, and never below the floor: what every source
-# may have, such as a few symbols, is no ground to reject.
+# A limit lies this many inter-quantile distances (lower quartile to median)
+# above the median: junk lies high, so the lower half tells what is usual.
 SPREAD = 8.0
-FLOORS = {"symbol_share": 0.1, "dup_line_share": 0.3, "repeat_share": 0.3,
-          "upper_share": 0.5, "stutter_share": 0.3, "word_length": 15.0}
+# Most ratios are zero in most texts. So a limit also leaves room for a few
+# occurrences in a short text of the group (lower quartile of its words): eight
+# symbols, five repeated lines, three runs of eight words that stand twice, 16
+# words in capitals, eight repeats of the word before, eight words of 40 characters.
+ALLOWED = {"symbol_share": 8, "dup_line_share": 50, "repeat_share": 48,
+           "upper_share": 16, "stutter_share": 8, "word_length": 320}
+# A source's limits differ from its language's by this factor at most, and a language's from the corpus's.
+NEAR = 1.5
+# Word length depends on the script, so here a language is its own measure.
+BY_LANGUAGE = ("word_length",)
 
 _SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 _UPPER = np.isin(np.arange(256), list(range(65, 91)))
@@ -117,13 +126,14 @@ def shares(measured: DataFrame) -> DataFrame:
 
 
 def sketch(measured: DataFrame, keys: list[str]) -> DataFrame:
-    """Mergeable quantile sketch of every ratio per key: rows per logarithmic bin.
+    """Mergeable quantile sketch of every ratio, and of the words, per key: rows per logarithmic bin.
 
     Sketches merge by adding the counts of equal bins. A group has a few
     hundred bins at most, however many rows it has.
     """
     long = (shares(measured).where("n_words > 0")
-            .unpivot(list(keys), list(FLOORS), "measure", "value"))
+            .withColumn("n_words", F.col("n_words").cast("double"))
+            .unpivot(list(keys), ["n_words", *ALLOWED], "measure", "value"))
     level = F.when(F.col("value") > 1e-4, F.ceil(F.log(F.col("value") / 1e-4) / float(np.log(GROWTH))))
     return (long.groupBy(*keys, "measure", F.coalesce(level, F.lit(0)).cast("int").alias("bin"))
             .agg(F.count("*").alias("rows")))
@@ -138,12 +148,18 @@ def limits(sketched: DataFrame, keys: list[str]) -> DataFrame:
               .withColumn("total", F.sum("rows").over(Window.partitionBy(*groups))))
     value = F.when(F.col("bin") > 0, F.lit(1e-4) * F.pow(F.lit(GROWTH), F.col("bin"))).otherwise(F.lit(0.0))
     quantile = lambda q: F.min(F.when(F.col("upto") >= q * F.col("total"), value))
-    per = merged.groupBy(*groups).agg(quantile(0.5).alias("mid"), quantile(0.75).alias("high"),
+    per = merged.groupBy(*groups).agg(quantile(0.25).alias("low"), quantile(0.5).alias("mid"),
                                       F.max("total").alias("total"))
-    floor = F.create_map(*[x for m, v in FLOORS.items() for x in (F.lit(m), F.lit(v))])[F.col("measure")]
-    limit = F.greatest(floor, F.col("high") + SPREAD * (F.col("high") - F.col("mid")))
+    of = lambda m, value: F.max(F.when(F.col("measure") == m, value))
+    usual = F.col("mid") + SPREAD * (F.col("mid") - F.col("low"))
     return per.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("measure") == m, limit)).alias(m) for m in FLOORS], F.max("total").alias("total"))
+        *[F.greatest(of(m, usual), of(m, F.col("mid")) + few / of("n_words", F.col("low"))).alias(m)
+          for m, few in ALLOWED.items()], F.max("total").alias("total"))
+
+
+def near(limit: Column, wider: Column) -> Column:
+    """A group's limit, held near that of the wider group; the wider one's where the group has none."""
+    return F.when(limit.isNull(), wider).otherwise(F.least(F.greatest(limit, wider / NEAR), wider * NEAR))
 
 
 def judge(docs: DataFrame, min_words: int = 20, max_repeat_percent: int = 30) -> DataFrame:
@@ -164,18 +180,19 @@ def judge(docs: DataFrame, min_words: int = 20, max_repeat_percent: int = 30) ->
     fine = spark.read.parquet(sketch_path)
 
     judged = shares(measured)
-    names = []
     for i, keys in enumerate((["lang", "source"], ["lang"], [])):
         own = limits(fine, keys).where(F.col("total") >= (MIN_ROWS if keys else 0)).drop("total")
-        own = own.select(*[F.col(k).alias(f"{k}_{i}") for k in keys], *[F.col(m).alias(f"{m}_{i}") for m in FLOORS])
-        names.append([f"{m}_{i}" for m in FLOORS])
+        own = own.select(*[F.col(k).alias(f"{k}_{i}") for k in keys], *[F.col(m).alias(f"{m}_{i}") for m in ALLOWED])
         match = F.lit(True)
         for k in keys:
             match = match & F.col(k).eqNullSafe(F.col(f"{k}_{i}"))
         # a few numbers per language and source; the last has exactly one row
         judged = judged.join(own if keys else F.broadcast(own), match, "left")
     beyond = F.lit(False)
-    for m, columns in zip(FLOORS, zip(*names)):
-        beyond = beyond | (F.col(m) > F.coalesce(*columns, F.lit(FLOORS[m])))
+    for m in ALLOWED:
+        source, language, corpus = (F.col(f"{m}_{i}") for i in range(3))
+        language = F.coalesce(language, corpus) if m in BY_LANGUAGE else near(language, corpus)
+        # only a corpus without any words has no limits
+        beyond = beyond | F.coalesce(F.col(m) > near(source, language), F.lit(False))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     return judged.select("doc_id", *MEASURES, failed.alias("base_failed"), (~failed & ~beyond).alias("kept"))
