@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
+from array import array
 from collections import deque
 
 import numpy as np
@@ -41,7 +43,8 @@ def _byte_letters() -> dict[str, int]:
 class Vocabulary:
     """A byte-level vocabulary file: ids of a text, and where sentences end in them.
 
-    Strings of special tokens in a text are ordinary text.
+    Where a text holds one of the file's added tokens, such as ``<|endoftext|>``,
+    it gets that token's own id, and the parts around it are encoded by themselves.
     """
 
     def __init__(self, path: str):
@@ -49,17 +52,28 @@ class Vocabulary:
 
         with open(path, encoding="utf-8") as file:
             model = json.load(file)
-        special = {t["content"] for t in model.get("added_tokens", [])}
+        added = model.get("added_tokens", [])
+        if any(t[flag] for t in added for flag in ("single_word", "lstrip", "rstrip", "normalized")):
+            raise ValueError(f"{path}: added tokens that match more or less than their own text are not supported")
+        self._added = {t["content"]: t["id"] for t in added}
+        # the longest of those that begin at one place
+        self._parts = re.compile("|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) or r"(?!)")
         letters = _byte_letters()
         ranks = {bytes(letters[c] for c in token): i
-                 for token, i in model["model"]["vocab"].items() if token not in special}
+                 for token, i in model["model"]["vocab"].items() if token not in self._added}
         self._ids = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT,
                                       mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self._stops = np.zeros(max(ranks.values()) + 1, bool)
+        self._stops = np.zeros(max([*ranks.values(), *self._added.values()]) + 1, bool)
         self._stops[[i for token, i in ranks.items() if token[-1:] in (b".", b"!", b"?", b"\n")]] = True
 
     def encode(self, text: str) -> np.ndarray:
-        return np.array(self._ids(text), "<u4")
+        ids, at = [], 0
+        for token in self._parts.finditer(text):
+            ids += [*self._ids(text[at: token.start()]), self._added[token[0]]]
+            at = token.end()
+        ids = ids + self._ids(text[at:]) if at else self._ids(text)
+        # several times as fast as making the NumPy array from the list
+        return np.frombuffer(array("I", ids), np.uint32)
 
     def sentence_ends(self, ids: np.ndarray) -> np.ndarray:
         """Token counts after which a sentence or a line ends."""
@@ -81,22 +95,20 @@ def choose_cuts(total: int, soft: dict[int, int], size: int) -> list[int]:
             last += size
             hard.append(last)
         last = p
-    cost = {p: WORD_CUT for p in hard} | soft | {total: 0}
     # where the text allows no cheap cut at a full window's end, offer it too
-    for p in places:
-        cost.setdefault(min(p + size, total), WORD_CUT)
+    hard += [p + size for p in places if p + size < total]
+    cost = dict.fromkeys(hard, WORD_CUT) | soft | {total: 0}
     points = [0, *sorted(p for p in cost if 0 < p <= total)]
-    best, came = [0.0] * len(points), [0] * len(points)
+    # least cost up to each point, plus the point itself: what the choice of the cut before depends on
+    sums, came = [0] * len(points), [0] * len(points)
     queue: deque[int] = deque([0])
     for i in range(1, len(points)):
         here = points[i]
         while points[queue[0]] < here - size:
             queue.popleft()
-        j = queue[0]
-        came[i] = j
-        best[i] = best[j] + size - (here - points[j]) + cost[here]
-        value = best[i] + here
-        while queue and best[queue[-1]] + points[queue[-1]] >= value:
+        came[i] = j = queue[0]
+        sums[i] = value = sums[j] + size + cost[here]
+        while queue and sums[queue[-1]] >= value:
             queue.pop()
         queue.append(i)
     cuts, i = [], len(points) - 1
