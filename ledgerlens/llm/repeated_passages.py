@@ -1,11 +1,9 @@
-"""Remove passages of words that stand earlier in the corpus, by partitioned suffix trees.
-
-The suffixes of all texts are split by their first words into groups that fit
-in memory: a short prefix where few suffixes begin with it, a longer one where
-many do. Each group is one subtree of the corpus's suffix tree. Its internal
-nodes at the depth of a whole window join the suffixes whose windows are
-equal; all but the earliest are repeats, and neighbouring ones form maximal
-repeated passages.
+"""Remove passages of words that stand earlier in the corpus, by fingerprints of all windows.
+
+Every window of words is split off by its first words into groups that fit in
+memory: a short prefix where few windows begin with it, a longer one where many
+do. Within a group, windows with equal fingerprints are equal; all but the
+earliest are repeats, and neighbouring ones form longer repeated passages.
 """
 
 from __future__ import annotations
@@ -77,7 +75,7 @@ def repeated_windows(docs: DataFrame, size: int, buckets: int) -> DataFrame:
                 task = (ta.mixed(group) % np.uint64(tasks)).astype(np.int64)
                 first_word = np.searchsorted(owner, np.arange(b - a))
                 doc, start = ids[a:b][owner[at]], at - first_word[owner[at]]
-                later = later_leaves(keys, doc, start)
+                later = later_windows(keys, doc, start)
                 travels = np.ones(len(at), bool)
                 travels[later] = False
                 gone = dict(sp.parts(task[later]))
@@ -89,8 +87,8 @@ def repeated_windows(docs: DataFrame, size: int, buckets: int) -> DataFrame:
                     none = np.zeros(0, np.int64)
                     yield sp.batch([_row(t, ids[a:b], first_word, none, none, doc[later[left]], start[later[left]])], SUFFIXES)
 
-    def subtrees(batches):
-        """The deep nodes of all subtrees of this task."""
+    def repeats(batches):
+        """The repeated windows of all groups of this task."""
         keys, docs_, starts, gone = [], [], [], []
         for batch in batches:
             for row in batch.to_pylist():
@@ -103,13 +101,13 @@ def repeated_windows(docs: DataFrame, size: int, buckets: int) -> DataFrame:
                 gone.append((ta.from_planes(row["gone_docs"], 8).astype(np.int64), ta.from_planes(row["gone_starts"], 4)))
         if keys:
             keys, doc, start = map(np.concatenate, (keys, docs_, starts))
-            later = later_leaves(keys, doc, start)
+            later = later_windows(keys, doc, start)
             doc = np.concatenate([doc[later], *(g[0] for g in gone)])
             start = np.concatenate([start[later], *(g[1] for g in gone)])
             yield sp.packed(doc, start, np.ones(len(doc), np.int64), buckets)
 
     return (texts.mapInArrow(split, SUFFIXES).repartitionById(tasks, F.col("task"))
-            .mapInArrow(subtrees, sp.SPANS))
+            .mapInArrow(repeats, sp.SPANS))
 
 
 def _row(task, ids, first_word, at, keys, gone_docs, gone_starts) -> tuple:
@@ -117,8 +115,8 @@ def _row(task, ids, first_word, at, keys, gone_docs, gone_starts) -> tuple:
             keys.tobytes(), ta.planes(gone_docs, 8), ta.planes(gone_starts, 4))
 
 
-def later_leaves(keys: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Leaves that share a node of window depth with an earlier one: their positions."""
+def later_windows(keys: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Positions of the windows whose key an earlier one has too."""
     order = np.argsort(keys)
     same = keys[order][1:] == keys[order][:-1]
     shared = order[np.append(same, False) | np.append(False, same)]
