@@ -22,21 +22,28 @@ from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from functools import cache, reduce
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.packing import byte_letters
 from ledgerlens.llm.staging import saved
 
 DOCUMENT_END = 1
 # Parts of texts whose ids a Python worker remembers, and the longest of them.
 PARTS = 1 << 20
 LONGEST = 64
-# Letters, one digit, or other characters, for texts below U+0300, whose bytes are all below this one.
-PART = re.compile(r"[^\W\d_²³¹¼½¾]+|'(?:s|t|re|ve|m|ll|d)|[\d²³¹¼½¾]|(?:[^\w\s]|[_\x1c-\x1f])+")
+# Texts below U+0300, whose bytes are all below this one, and what they may hold in lower case.
 BEYOND_LATIN = 0xCC
+LATIN = sorted({*map(chr, range(0x300)), *"".join(map(chr, range(0x300))).lower()})
+KIND = {c: "letter" if category(c)[0] == "L" else "digit" if category(c)[0] == "N"
+        else "space" if c.isspace() and c not in "\x1c\x1d\x1e\x1f" else "other" for c in LATIN}
+LETTER, DIGIT, OTHER = ("".join(re.escape(c) for c in KIND if KIND[c] == kind) for kind in ("letter", "digit", "other"))
+PART = re.compile(f"[{LETTER}]+|'(?:s|t|re|ve|m|ll|d)|[{DIGIT}]|[{OTHER}]+")
+BYTE_LETTERS = {byte: letter for letter, byte in byte_letters().items()}
 WORD = re.compile(r"[^ \t\n\v\f\r]+")
 
 # Documents of one group, unless they are so short that they fill fewer sequences than this.
@@ -51,8 +58,6 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, place
 PACKED = f"{PIECES}, grp long, sequence long, offset long, loose boolean"
 ISLAND = "grp long, island int, sizes binary, packings array<binary>, surplus int, uneven long"
 
-Packing = list[list[int]]
-
 
 class WordIds(dict):
     """Token ids of texts as little-endian 32-bit numbers, for a vocabulary that drops white space.
@@ -67,6 +72,7 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         sample = "Ab's it-x, 1²!\t(é)\n \v b."
         if self.encode(sample.encode()) != self.ids(sample):
             raise ValueError(f"{path}: not a vocabulary that drops white space and parts letters, digits and the rest")
@@ -75,7 +81,12 @@ class WordIds(dict):
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, part: str) -> bytes:
-        found = self.ids(part)
+        if PART.fullmatch(part) and "<|" not in part:
+            # nothing left to part: the tokenizer's model takes it at once, each byte as a letter
+            letters = "".join(map(BYTE_LETTERS.__getitem__, part.lower().encode()))
+            found = array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+        else:
+            found = self.ids(part)
         if len(part) <= LONGEST:
             if len(self) >= PARTS:
                 self.clear()
@@ -124,41 +135,57 @@ def as_batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
                                       names=[n for n, _ in fields])
 
 
+class Packing:
+    """Sequences as lists of items, and how many tokens each of them holds."""
+
+    def __init__(self, held: Iterable[list[int]] = (), fill: Iterable[int] = ()):
+        self.held, self.fill = list(held), list(fill)
+
+    def cost(self) -> tuple[int, int]:
+        """Fewer sequences are better, then fuller ones beside emptier ones."""
+        return len(self.held), -sum(n * n for n in self.fill)
+
+    def encoded(self, n_items: int) -> bytes:
+        """The number of each item's sequence."""
+        number = np.zeros(n_items, "<u4")
+        number[[i for held in self.held for i in held]] = np.repeat(np.arange(len(self.held)), list(map(len, self.held)))
+        return number.tobytes()
+
+    @classmethod
+    def decoded(cls, code: bytes, sizes: np.ndarray) -> Packing:
+        number = np.frombuffer(code, "<u4")
+        parts = np.split(np.argsort(number, kind="stable"), np.cumsum(np.bincount(number))[:-1])
+        return cls((held.tolist() for held in parts), np.bincount(number, sizes).astype(int).tolist())
+
+
 def best_fit(items: Iterable[int], sizes: list[int], packing: Packing, size: int) -> Packing:
     """Put each item into the sequence that it leaves the least room in, or into a new one."""
     rooms, open_ = defaultdict(list), 0  # sequences by their room, and the rooms there are as bits
-    for held in packing:
-        if room := size - sum(sizes[i] for i in held):
-            rooms[room].append(held)
-            open_ |= 1 << room
+    for at, fill in enumerate(packing.fill):
+        if fill < size:
+            rooms[size - fill].append(at)
+            open_ |= 1 << size - fill
     for i in items:
         if fits := open_ >> sizes[i]:
             room = sizes[i] + (fits & -fits).bit_length() - 1
-            held = rooms[room].pop()
+            at = rooms[room].pop()
             if not rooms[room]:
                 open_ ^= 1 << room
         else:
-            room, held = size, []
-            packing.append(held)
-        held.append(i)
+            room, at = size, len(packing.held)
+            packing.held.append([])
+            packing.fill.append(0)
+        packing.held[at].append(i)
+        packing.fill[at] += sizes[i]
         if room := room - sizes[i]:
-            rooms[room].append(held)
+            rooms[room].append(at)
             open_ |= 1 << room
     return packing
 
 
-def filled(held: list[int], sizes: list[int]) -> int:
-    return sum(sizes[i] for i in held)
-
-
-def cost(packing: Packing, sizes: list[int]) -> tuple[int, int]:
-    """Fewer sequences are better, then fuller ones beside emptier ones."""
-    return len(packing), -sum(filled(held, sizes) ** 2 for held in packing)
-
-
 def falling(items: Iterable[int], sizes: list[int], rng: random.Random) -> list[int]:
     """Items by falling size, with a little disorder."""
-    return sorted(items, key=lambda i: -sizes[i] * rng.uniform(0.8, 1))
+    return sorted(items, key=lambda i: -sizes[i] * (0.8 + 0.2 * rng.random()))
 
 
 def child(one: Packing, two: Packing, sizes: list[int], size: int, rng: random.Random) -> Packing:
@@ -168,37 +195,42 @@ def child(one: Packing, two: Packing, sizes: list[int], size: int, rng: random.R
     that aren't full are opened. A document in a sequence with some room gives
     way to a displaced one that fills it up; the rest is fitted in.
     """
-    fullest = sorted(two, key=lambda held: -filled(held, sizes))[: len(two) // 2 + 1]
-    packing = [held.copy() for held in fullest if rng.random() < 0.5]
-    inside = {i for held in packing for i in held}
-    packing += [held.copy() for held in one if inside.isdisjoint(held)
-                and (filled(held, sizes) == size or rng.random() < 0.8)]
-    inside = {i for held in packing for i in held}
+    fullest = sorted(range(len(two.fill)), key=two.fill.__getitem__, reverse=True)[: len(two.fill) // 2 + 1]
+    taken = [at for at in fullest if rng.random() < 0.5]
+    packing = Packing((two.held[at].copy() for at in taken), (two.fill[at] for at in taken))
+    inside = {i for held in packing.held for i in held}
+    for held, fill in zip(one.held, one.fill):
+        if (fill == size or rng.random() < 0.8) and inside.isdisjoint(held):
+            packing.held.append(held.copy())
+            packing.fill.append(fill)
+    inside = {i for held in packing.held for i in held}
     displaced = defaultdict(list)
     for i in range(len(sizes)):
         if i not in inside:
             displaced[sizes[i]].append(i)
-    for held in packing:
-        room = size - filled(held, sizes)
-        for k, i in enumerate(held):
-            if room and displaced.get(sizes[i] + room):
-                held[k] = displaced[sizes[i] + room].pop()
-                displaced[sizes[i]].append(i)
-                break
+    for at, fill in enumerate(packing.fill):
+        if fill < size:
+            held = packing.held[at]
+            for k, i in enumerate(held):
+                if displaced.get(sizes[i] + size - fill):
+                    held[k] = displaced[sizes[i] + size - fill].pop()
+                    displaced[sizes[i]].append(i)
+                    packing.fill[at] = size
+                    break
     return best_fit(falling((i for same in displaced.values() for i in same), sizes, rng), sizes, packing, size)
 
 
 def evolve(sizes: list[int], packings: list[Packing], size: int, rng: random.Random) -> list[Packing]:
     """One epoch of one island: its best packings so far, the best first. Ends early at the fewest sequences possible."""
     fewest = -(-sum(sizes) // size)
-    fresh = lambda: best_fit(falling(range(len(sizes)), sizes, rng), sizes, [], size)
-    ranked = sorted((cost(p, sizes), n, p) for n, p in enumerate(packings or [fresh()]))
+    fresh = lambda: best_fit(falling(range(len(sizes)), sizes, rng), sizes, Packing(), size)
+    ranked = sorted((p.cost(), n, p) for n, p in enumerate(packings or [fresh()]))
     for n in range(len(ranked), len(ranked) + CHILDREN):
         if ranked[0][0][0] <= fewest:
             break
-        parents = [min(rng.sample(ranked, 2))[2] for _ in range(2)] if len(ranked) == POPULATION else []
+        parents = [min(rng.sample(ranked, 2))[2] for _ in range(2)] if len(ranked) >= POPULATION else []
         new = child(*parents, sizes, size, rng) if parents else fresh()
-        ranked = sorted([*ranked, (cost(new, sizes), n, new)])[:POPULATION]
+        ranked = sorted([*ranked, (new.cost(), n, new)])[:POPULATION]
     return [p for *_, p in ranked]
 
 
@@ -214,19 +246,12 @@ def searched(groups: DataFrame, size: int) -> DataFrame:
         def run(batches):
             for batch in batches:
                 for r in batch.to_pylist():
-                    sizes, packings = np.frombuffer(r["sizes"], "<u4").tolist(), []
-                    for code in r["packings"]:
-                        number = np.frombuffer(code, "<u4")
-                        order = np.argsort(number, kind="stable")
-                        packings.append([held.tolist() for held in np.split(order, np.cumsum(np.bincount(number))[:-1])])
-                    packings = evolve(sizes, packings, size, random.Random(f"{r['grp']} {r['island']} {turn}"))
-                    codes = []
-                    for packing in packings:
-                        number = np.zeros(len(sizes), "<u4")
-                        number[[i for held in packing for i in held]] = np.repeat(np.arange(len(packing)), list(map(len, packing)))
-                        codes.append(number.tobytes())
-                    n, uneven = cost(packings[0], sizes)
-                    yield as_batch([(r["grp"], r["island"], r["sizes"], codes, n + sum(sizes) // -size, uneven)], ISLAND)
+                    sizes = np.frombuffer(r["sizes"], "<u4")
+                    packings = [Packing.decoded(code, sizes) for code in r["packings"]]
+                    packings = evolve(sizes.tolist(), packings, size, random.Random(f"{r['grp']} {r['island']} {turn}"))
+                    n, uneven = packings[0].cost()
+                    yield as_batch([(r["grp"], r["island"], r["sizes"], [p.encoded(len(sizes)) for p in packings],
+                                     n - -(-int(sizes.sum()) // size), uneven)], ISLAND)
         return run
 
     islands = groups.select("grp", "place", "length").groupBy("grp").applyInArrow(settle, ISLAND)

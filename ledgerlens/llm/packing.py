@@ -33,7 +33,7 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable stand-in of each byte in a byte-level vocabulary file."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in shown]
@@ -58,7 +58,7 @@ class Vocabulary:
         self._added = {t["content"]: t["id"] for t in added}
         # the longest of those that begin at one place
         self._parts = re.compile("|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) or r"(?!)")
-        letters = _byte_letters()
+        letters = byte_letters()
         ranks = {bytes(letters[c] for c in token): i
                  for token, i in model["model"]["vocab"].items() if token not in self._added}
         self._ids = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT,

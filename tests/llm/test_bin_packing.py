@@ -56,13 +56,13 @@ def test_search_beats_best_fit():
     for _ in range(120):
         a, b = rng.randint(20, 45), rng.randint(20, 45)
         sizes += [a, b, 100 - a - b] if a + b < 95 else [50, 50]
-    plain = bin_packing.best_fit(sorted(range(len(sizes)), key=lambda i: -sizes[i]), sizes, [], 100)
+    plain = bin_packing.best_fit(sorted(range(len(sizes)), key=lambda i: -sizes[i]), sizes, bin_packing.Packing(), 100)
     packings = []
     for _ in range(8):
         packings = bin_packing.evolve(sizes, packings, 100, rng)
-    assert len(packings[0]) < len(plain)
-    assert sorted(i for held in packings[0] for i in held) == list(range(len(sizes)))
-    assert all(sum(sizes[i] for i in held) <= 100 for held in packings[0])
+    assert len(packings[0].held) < len(plain.held)
+    assert sorted(i for held in packings[0].held for i in held) == list(range(len(sizes)))
+    assert all(sum(sizes[i] for i in held) <= 100 for held in packings[0].held)
 
 
 def test_ids_equal_the_tokenizer(path):
