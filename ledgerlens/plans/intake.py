@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import ingest as ig
 from ledgerlens.operators import normalize as n
 from ledgerlens.operators import verify as v
-from ledgerlens.schemas import LEDGER
 from ledgerlens.session import scratch_path
-from ledgerlens.sources.sinks import replace_rows_of, replace_statements
+from ledgerlens.sources.sinks import read_statements, replace_rows_of, replace_statements
 from ledgerlens.sources.tables import load
+from ledgerlens.sources.versions import read_current
 
 
 def _cells(spark: SparkSession, base: str) -> DataFrame:
@@ -93,23 +93,21 @@ def ingest_statement_batch(spark: SparkSession, base: str, out_dir: str | None =
     """Ingest every raw sheet and save ledger, statements, status and rejects under ``out_dir``.
 
     All four are saved by statement key: a re-sent statement replaces its
-    earlier rows, and those of earlier batches stay. A re-sent sheet that is
-    held back only changes its status. Returns the status table with the
-    number of ledger rows and rejects per sheet.
+    earlier rows, also if all of its new ones are rejected, and those of earlier
+    batches stay. A re-sent sheet that is held back only changes its status.
+    Each table changes all at once; the status comes last. Returns the status
+    table with the number of ledger rows and rejects per sheet.
     """
     out = out_dir or scratch_path(spark, "ingest")
     parts = _ingest(spark, base)
     accepted = parts["statements"]
-    replace_rows_of(spark, parts["status"], parts["status"], f"{out}/status")
-    replace_rows_of(spark, accepted, parts["rejects"], f"{out}/rejects")
+    ledger = replace_statements(spark, parts["ledger"], f"{out}/ledger", sent=accepted)
     replace_rows_of(spark, accepted, accepted, f"{out}/statements")
-    replace_statements(spark, parts["ledger"], f"{out}/ledger")
-    ledger = spark.read.schema(LEDGER).parquet(f"{out}/ledger")
+    stored_rejects = replace_rows_of(spark, accepted, parts["rejects"], f"{out}/rejects")
+    status = replace_rows_of(spark, parts["status"], parts["status"], f"{out}/status")
     rows = ledger.groupBy("statement_id").agg(F.count(F.lit(1)).alias("n_ledger_rows"))
-    rejects = spark.read.parquet(f"{out}/rejects").groupBy("statement_id").agg(
-        F.count(F.lit(1)).alias("n_rejected"))
-    return (spark.read.parquet(f"{out}/status")
-            .join(rows, "statement_id", "left").join(rejects, "statement_id", "left")
+    rejects = stored_rejects.groupBy("statement_id").agg(F.count(F.lit(1)).alias("n_rejected"))
+    return (status.join(rows, "statement_id", "left").join(rejects, "statement_id", "left")
             .fillna(0, ["n_ledger_rows", "n_rejected"])
             .select("statement_id", "company", "batch_id", "file", "sheet", "status",
                     "unmapped_columns", "missing_metadata", "n_ledger_rows", "n_rejected"))
@@ -119,6 +117,5 @@ def ingest_and_verify_batch(spark: SparkSession, base: str, out_dir: str | None
     """Ingest a batch of raw sheets, then run the verification report on what was saved."""
     out = out_dir or scratch_path(spark, "ingest-verify")
     ingest_statement_batch(spark, base, out)
-    ledger = spark.read.schema(LEDGER).parquet(f"{out}/ledger")
-    statements = spark.read.parquet(f"{out}/statements")
-    return v.verification_report(ledger, statements, load(spark, base, "company_aliases"))
+    return v.verification_report(read_statements(spark, f"{out}/ledger"), read_current(spark, f"{out}/statements"),
+                                 load(spark, base, "company_aliases"))

@@ -18,7 +18,8 @@ from ledgerlens.operators.ingest import ingest
 from ledgerlens.schemas import STATEMENTS
 from ledgerlens.sources import files as fl
 from ledgerlens.sources.sinks import replace_statements
-from ledgerlens.streaming.streams import merge_updates, read_current
+from ledgerlens.sources.versions import read_current
+from ledgerlens.streaming.streams import merge_updates
 
 # Statement exports as landed carry no time, type or counterparty-account
 # columns; those are empty on purpose, and the holder, bank and currency are
@@ -89,7 +90,7 @@ def ingest_landed_batch(spark: SparkSession, files: DataFrame, batch_id: int, st
     try:
         parts = ingest(sheets, mapping_rules, aliases, file_name_metadata(sheets),
                        LANDING_REQUIRED_COLUMNS, LANDING_REQUIRED_METADATA, stored_wins=True)
-        replace_statements(spark, parts["ledger"], store)
+        replace_statements(spark, parts["ledger"], store, sent=parts["statements"])
         status = parts["status"].select(
             "statement_id", "company", "batch_id", "file", "status",
             F.concat_ws(",", "unmapped_columns").alias("unmapped_columns"),

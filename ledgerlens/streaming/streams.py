@@ -24,6 +24,7 @@ from ledgerlens.functions.sqltext import trim_sql
 from ledgerlens.functions.text import blank_to_null
 from ledgerlens.operators import classify as c
 from ledgerlens.schemas import INVOICES, LEDGER
+from ledgerlens.sources.versions import committed_versions, read_current, version_path
 
 
 def read_table_stream(spark: SparkSession, folder: str, schema, name_glob: str | None = None,
@@ -37,31 +38,6 @@ def read_table_stream(spark: SparkSession, folder: str, schema, name_glob: str |
     return reader.load(folder)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    """Version numbers of ``table`` whose write finished (a ``_SUCCESS`` marker exists)."""
-    fs, root = _fs(spark, table)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def read_current(spark: SparkSession, table: str) -> DataFrame | None:
-    """The latest committed version of an updatable table, or None before its first batch."""
-    versions = committed_versions(spark, table)
-    return spark.read.parquet(f"{table}/v={versions[-1]:012d}") if versions else None
-
-
 def merge_updates(spark: SparkSession, updates: DataFrame, table: str, keys: Sequence[str],
                   batch_id: int) -> None:
     """Write a new version of ``table`` with the rows of ``updates`` replacing same-key rows.
@@ -76,9 +52,9 @@ def merge_updates(spark: SparkSession, updates: DataFrame, table: str, keys: Seq
     earlier = [v for v in versions if v < batch_id]
     merged = updates
     if earlier:
-        current = spark.read.parquet(f"{table}/v={earlier[-1]:012d}")
+        current = spark.read.parquet(version_path(table, earlier[-1]))
         merged = current.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
-    merged.write.mode("overwrite").parquet(f"{table}/v={batch_id:012d}")
+    merged.write.mode("overwrite").parquet(version_path(table, batch_id))
 
 
 def _run(query_writer, trigger_once: bool = True):

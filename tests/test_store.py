@@ -8,12 +8,16 @@ import re
 import uuid
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import normalize
 from ledgerlens.plans import intake, store
+from ledgerlens.schemas import LEDGER
 from ledgerlens.sources import files as fl
 from ledgerlens.sources import sinks
 from ledgerlens.sources.tables import load
+from ledgerlens.sources.versions import read_current
 from oracle import assert_matches, rows_of_spark
 
 
@@ -144,14 +148,97 @@ def test_second_batch_keeps_what_the_first_one_saved(spark, sf_small, tmp_path):
     for part in (0, 1, 1):
         base = tmp_path / f"batch-{len(seen)}"
         sheets.where(half == part).write.parquet(str(base / "sheet_cells.parquet"))
-        for name in ("mapping_rules", "company_aliases", "statements"):
+        for name in ("mapping_rules", "company_aliases", "statements", "sheet_info"):
             load(spark, sf_small, name).write.parquet(str(base / f"{name}.parquet"))
         seen.append(intake.ingest_statement_batch(spark, str(base), out).count())
     assert seen[0] < seen[1] == seen[2] == sheets.select("statement_id").distinct().count()
     whole = str(tmp_path / "whole")
     intake.ingest_statement_batch(spark, sf_small, whole)
-    for table in ("ledger", "statements", "rejects"):
-        assert spark.read.parquet(f"{out}/{table}").count() == spark.read.parquet(f"{whole}/{table}").count() > 0
+    for table in ("statements", "rejects"):
+        assert read_current(spark, f"{out}/{table}").count() == read_current(spark, f"{whole}/{table}").count() > 0
+    assert sinks.read_statements(spark, f"{out}/ledger").count() == sinks.read_statements(spark, f"{whole}/ledger").count() > 0
+
+
+def _ledger(spark, rows):
+    """Ledger rows made up for the test from (company, statement_id, row_no, memo)."""
+    given = spark.createDataFrame(rows, "company string, statement_id string, row_no long, memo string")
+    return given.select(*[F.col(f.name) if f.name in given.columns else F.lit("b1" if f.name == "batch_id" else None)
+                          .cast(f.dataType).alias(f.name) for f in LEDGER.fields])
+
+
+def _saved(spark, store, company=None):
+    return sorted((r.company, r.statement_id, r.row_no, r.memo) for r in sinks.read_statements(spark, store, company).collect())
+
+
+FIRST = [("甲/公司 =1", "s1", 1, "old"), ("甲/公司 =1", "s2", 1, "old"), ("b", "s3", 1, "old"), ("b", "s3", 1, "old"), ("c", "s4", 1, "old")]
+
+
+def test_a_statement_sent_without_rows_loses_its_old_ones(spark, tmp_path):
+    store = str(tmp_path / "store")
+    assert _saved(spark, store) == []
+    sinks.replace_statements(spark, _ledger(spark, FIRST), store)
+    assert _saved(spark, store) == sorted(FIRST) and _saved(spark, store, "b") == sorted(FIRST[2:4])
+    sent = spark.createDataFrame([("s1",), ("s4",), ("new",)], "statement_id string")
+    sinks.replace_statements(spark, _ledger(spark, FIRST[:0]), store, sent)
+    assert _saved(spark, store) == sorted(FIRST[1:4])
+    sinks.replace_statements(spark, _ledger(spark, [("c", "s3", 1, "moved")]), store, sent)
+    assert _saved(spark, store) == sorted([FIRST[1], ("c", "s3", 1, "moved")])
+
+
+@pytest.mark.parametrize("stop_at", [1, 2])
+def test_a_save_that_stops_leaves_the_old_ledger(spark, tmp_path, monkeypatch, stop_at):
+    """It stops while it writes the rows, or after them while it writes the list of statements."""
+    store, write, calls = str(tmp_path / "store"), DataFrameWriter.parquet, []
+    sinks.replace_statements(spark, _ledger(spark, FIRST), store)
+
+    def stopping(self, path, *rest, **more):
+        write(self, path, *rest, **more)
+        calls.append(path)
+        if len(calls) == stop_at:
+            os.remove(f"{path}/_SUCCESS")  # as Spark leaves a write that didn't end
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stopping)
+    delivery = _ledger(spark, [("b", "s3", 1, "new"), ("c", "s1", 1, "new")])
+    with pytest.raises(RuntimeError, match="stopped"):
+        sinks.replace_statements(spark, delivery, store)
+    assert _saved(spark, store) == sorted(FIRST)
+    monkeypatch.undo()
+    sinks.replace_statements(spark, delivery, store)
+    assert _saved(spark, store) == sorted([FIRST[1], FIRST[4], ("b", "s3", 1, "new"), ("c", "s1", 1, "new")])
+
+
+def test_a_save_reads_and_writes_touched_partitions_only(spark, tmp_path):
+    store = str(tmp_path / "store")
+    sinks.replace_statements(spark, _ledger(spark, FIRST), store)
+    place = lambda: {r.statement_id: r.save for r in read_current(spark, f"{store}/statements").collect()}
+    before = place()
+    # an untouched partition isn't even opened: its files could be gone
+    for file in (tmp_path / "store" / "rows").glob("save=*/company=c/batch_id=b1/*.parquet"):
+        file.write_bytes(b"not read")
+    sinks.replace_statements(spark, _ledger(spark, [("b", "s3", 1, "new")]), store)
+    after = place()
+    assert {s for s in after if after[s] != before[s]} == {"s3"}
+
+
+def test_resent_sheet_whose_rows_are_all_rejected(spark, sf_small, tmp_path):
+    """Its dates are made unreadable for the second delivery."""
+    tables = {n: load(spark, sf_small, n) for n in ("sheet_cells", "mapping_rules", "company_aliases", "statements", "sheet_info")}
+    first, second, out = tmp_path / "first", tmp_path / "second", str(tmp_path / "out")
+    for name, table in tables.items():
+        table.write.parquet(str(first / f"{name}.parquet"))
+    intake.ingest_statement_batch(spark, str(first), out)
+    one = (sinks.read_statements(spark, f"{out}/ledger").groupBy("statement_id").count().orderBy("statement_id").first())[0]
+    sheet = tables["sheet_cells"].where(F.col("statement_id") == one)
+    header = normalize.detect_headers(sheet).first().header_row
+    spoilt = F.when(F.col("row_no") > header, F.transform("cells", lambda c: F.lit("?"))).otherwise(F.col("cells"))
+    sheet.withColumn("cells", spoilt).write.parquet(str(second / "sheet_cells.parquet"))
+    for name in tables.keys() - {"sheet_cells"}:
+        tables[name].write.parquet(str(second / f"{name}.parquet"))
+    before = sinks.read_statements(spark, f"{out}/ledger").where(F.col("statement_id") != one).count()
+    row = intake.ingest_statement_batch(spark, str(second), out).where(F.col("statement_id") == one).first()
+    assert row.status == "ready" and row.n_ledger_rows == 0 and row.n_rejected > 0
+    assert sinks.read_statements(spark, f"{out}/ledger").count() == before
 
 
 def test_csv_export_keeps_line_breaks(spark, odd_dir, tmp_path):

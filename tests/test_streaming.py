@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import classify as c
 from ledgerlens.plans import live
+from ledgerlens.sources.sinks import read_statements
 from ledgerlens.sources.tables import load
 from ledgerlens.streaming import streams as st
 from oracle import assert_matches
@@ -84,14 +85,14 @@ def test_landing_stream_replaces_a_corrected_delivery(spark, tmp_path):
     aliases = spark.createDataFrame([("Acme", "acme", 1)], "alias string, company string, priority int")
     store, status, ckpt = str(tmp_path / "store"), str(tmp_path / "status"), str(tmp_path / "ckpt")
     ld.ingest_landing_stream(spark, str(root / "landing"), store, status, ckpt, rules, aliases)
-    rows = spark.read.parquet(store).collect()
+    rows = read_statements(spark, store).collect()
     assert [(r.row_no, r.counterparty) for r in rows] == [(1, "Bolt")]
     assert rows[0].own_account == "6214005000000267"
     # a corrected copy arrives later in its own delivery; the restarted
     # stream picks it up from its checkpoint and replaces the statement
     _land(root, "landing/acme/20220301_u1/6214005000000267_2020.csv", fixed, "gbk")
     ld.ingest_landing_stream(spark, str(root / "landing"), store, status, ckpt, rules, aliases)
-    rows = sorted(spark.read.parquet(store).collect(), key=lambda r: r.row_no)
+    rows = sorted(read_statements(spark, store).collect(), key=lambda r: r.row_no)
     assert [(r.row_no, r.counterparty, r.batch_id) for r in rows] == [
         (1, "Bolt", "20220301_u1"), (2, "Core", "20220301_u1")]
     assert str(rows[1].outflow) == "10.00"
@@ -100,5 +101,5 @@ def test_landing_stream_replaces_a_corrected_delivery(spark, tmp_path):
     # an older delivery that arrives late changes nothing
     _land(root, "landing/acme/20220201_u1/6214005000000267_2020.csv", first)
     ld.ingest_landing_stream(spark, str(root / "landing"), store, status, ckpt, rules, aliases)
-    assert sorted(spark.read.parquet(store).collect(), key=lambda r: r.row_no) == rows
+    assert sorted(read_statements(spark, store).collect(), key=lambda r: r.row_no) == rows
     assert st.read_current(spark, status).collect() == current
