@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.sqltext import trim_sql
 from ledgerlens.functions.text import trim_ws
 from ledgerlens.operators import normalize as n
 from ledgerlens.schemas import LEDGER_COLUMNS, STATEMENT_COLUMNS
@@ -23,13 +24,27 @@ STATUS_NO_HEADER = "no_header"
 STATUS_UNREADABLE = "unreadable"
 
 
+# Whose account a row belongs to: the same for a whole sheet, or a column of it that a template names.
+HOLDER_COLUMNS = ["own_name", "own_account", "own_bank"]
+
+
+def entered_values(sheet_info: DataFrame) -> DataFrame:
+    """What users entered per statement: trimmed texts, NULL where nothing is left."""
+    def value(field: str) -> Column:
+        text = trim_ws(field)
+        return (F.when(text != "", text) if dict(sheet_info.dtypes)[field] == "string" else F.col(field)).alias(field)
+
+    return sheet_info.select("statement_id", *map(value, n.EXPECTED_METADATA))
+
+
 def sheet_metadata(sheet_cells: DataFrame, aliases: DataFrame, statements: DataFrame | None,
-                   headers: DataFrame, stored_wins: bool = False) -> DataFrame:
+                   headers: DataFrame, stored_wins: bool = False,
+                   sheet_info: DataFrame | None = None) -> DataFrame:
     """Statement metadata per sheet with a header.
 
-    Values read from the sheet win and stored metadata of the same statement
-    fills what the sheet lacks; with ``stored_wins`` the given metadata is
-    a patch that wins over what the sheet says.
+    Values read from the sheet win. What users entered for it (``sheet_info``)
+    fills what the sheet lacks, then stored metadata of the same statement;
+    with ``stored_wins`` the latter is a patch that wins over all others.
     """
     preamble = n.extract_preamble(sheet_cells, headers)
     identity = n.infer_identity(sheet_cells, aliases, preamble, headers)
@@ -45,6 +60,12 @@ def sheet_metadata(sheet_cells: DataFrame, aliases: DataFrame, statements: DataF
          .withColumn("opening_balance", n.standard_amount(n.standard_text(F.col("opening_text"))))
          .withColumn("generated_on", n.standard_date(n.standard_text(F.col("generated_text"))))
          .drop("opening_text", "generated_text"))
+    if sheet_info is not None:
+        entered = entered_values(sheet_info)
+        m = m.join(entered.select("statement_id", *[F.col(c).alias(f"entered_{c}") for c in n.EXPECTED_METADATA]),
+                   "statement_id", "left")
+        m = m.withColumns({c: F.coalesce(c, f"entered_{c}") for c in n.EXPECTED_METADATA}).drop(
+            *[f"entered_{c}" for c in n.EXPECTED_METADATA])
     if statements is None:
         return m
     stored = statements.select("statement_id", *[
@@ -64,7 +85,7 @@ def mapping_struct(mapping: DataFrame) -> DataFrame:
     """One row per sheet: a position and source per mapped ledger column."""
     return mapping.groupBy("statement_id").agg(
         *[F.max(F.when(F.col("target_column") == c, F.col("position"))).alias(f"pos_{c}")
-          for c in n.MAPPED_COLUMNS],
+          for c in [*n.MAPPED_COLUMNS, *HOLDER_COLUMNS]],
         F.collect_list(F.struct("target_column", "position", "source")).alias("mapping"),
         F.array_sort(F.collect_set("target_column")).alias("decided"))
 
@@ -77,7 +98,8 @@ def ingest_status(sheet_cells: DataFrame, metadata: DataFrame, mapping: DataFram
 
     A sheet is held back (needs_input) when a required column is neither
     mapped nor blanked on purpose, or when required metadata is missing;
-    other missing metadata is reported without holding the sheet back.
+    other missing metadata is reported without holding the sheet back. A
+    holder, account or bank that a column of the sheet gives isn't missing.
     """
     sheets = sheet_cells.groupBy("statement_id", "company", "batch_id", "file", "sheet").agg(
         F.max(F.col("error")).alias("error"))
@@ -85,7 +107,8 @@ def ingest_status(sheet_cells: DataFrame, metadata: DataFrame, mapping: DataFram
     req = F.array(*[F.lit(c) for c in required_columns])
     reported = list(dict.fromkeys([*n.EXPECTED_METADATA, *required_metadata]))
     missing_meta = F.filter(
-        F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in reported]),
+        F.array(*[F.when(F.col(c).isNull() & (F.col(f"pos_{c}").isNull() if c in HOLDER_COLUMNS else F.lit(True)),
+                         F.lit(c)) for c in reported]),
         lambda x: x.isNotNull())
     blocking = F.array(*[F.lit(c) for c in required_metadata])
     out = (sheets.join(headers.select("statement_id", "header_row", "header"), "statement_id", "left")
@@ -119,7 +142,8 @@ def typed_rows(sheet_cells: DataFrame, mapping: DataFrame, metadata: DataFrame,
 
     When inflow and outflow come from the same column it is a signed
     amount: positives are inflow, negatives a positive outflow. Holder,
-    account and bank come from the sheet's metadata. Rows keep their sheet
+    account and bank come from the sheet's metadata, or where it has none from
+    the column that the sheet's template names for them. Rows keep their sheet
     position (``sheet_row``); a NULL ``txn_date`` marks a row to reject.
     """
     maps = mapping_struct(mapping).drop("mapping", "decided")
@@ -143,7 +167,7 @@ def typed_rows(sheet_cells: DataFrame, mapping: DataFrame, metadata: DataFrame,
         "meta_bank", F.get(F.col("cells"), 0).alias("first_cell"),
         (F.col("pos_inflow").isNotNull() & (F.col("pos_inflow") == F.col("pos_outflow")))
         .alias("signed"),
-        *[cell(c).alias(f"t_{c}") for c in n.MAPPED_COLUMNS])
+        *[cell(c).alias(f"t_{c}") for c in [*n.MAPPED_COLUMNS, *HOLDER_COLUMNS]])
     parsed = texts.select(
         "*", n.standard_date(F.col("t_txn_date")).alias("txn_date"),
         n.standard_amount(F.col("t_inflow")).alias("in_amt"),
@@ -153,9 +177,9 @@ def typed_rows(sheet_cells: DataFrame, mapping: DataFrame, metadata: DataFrame,
     return parsed.select(
         "statement_id", "company", "batch_id", "sheet_row", "txn_date",
         F.col("t_txn_time").alias("txn_time"),
-        F.col("meta_name").alias("own_name"),
-        F.col("meta_account").alias("own_account"),
-        F.col("meta_bank").alias("own_bank"),
+        F.coalesce("meta_name", "t_own_name").alias("own_name"),
+        F.coalesce("meta_account", "t_own_account").alias("own_account"),
+        F.coalesce("meta_bank", "t_own_bank").alias("own_bank"),
         F.col("t_counterparty").alias("counterparty"),
         F.col("t_counterparty_account").alias("counterparty_account"),
         F.col("t_txn_type").alias("txn_type"),
@@ -207,16 +231,22 @@ def project_ledger(sheet_cells: DataFrame, mapping: DataFrame, metadata: DataFra
 
 
 def statement_rows(metadata: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The statements table for ingested sheets, with their row counts in ``ledger``."""
-    counts = ledger.groupBy("statement_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    """The statements table for ingested sheets, with their row counts in ``ledger``.
+
+    A holder, account or bank that the metadata lacks is taken from the rows
+    if all that have one agree.
+    """
+    one = [F.when(F.min(c) == F.max(c), F.min(c)).alias(f"row_{c}") for c in HOLDER_COLUMNS]
+    counts = ledger.groupBy("statement_id").agg(F.count(F.lit(1)).alias("n_rows"), *one)
     return (metadata.join(counts, "statement_id", "left")
+            .withColumns({c: F.coalesce(c, f"row_{c}") for c in HOLDER_COLUMNS})
             .withColumn("n_rows", F.coalesce("n_rows", F.lit(0)).cast("bigint"))
             .select(*STATEMENT_COLUMNS))
 
 
 def sheet_tables(sheet_cells: DataFrame, mapping_rules: DataFrame, aliases: DataFrame,
-                 statements: DataFrame | None = None,
-                 stored_wins: bool = False) -> dict[str, DataFrame]:
+                 statements: DataFrame | None = None, stored_wins: bool = False,
+                 sheet_info: DataFrame | None = None) -> dict[str, DataFrame]:
     """Per-sheet tables of a batch: headers, metadata and column mapping.
 
     They are small (one row per sheet, or per sheet and column) and feed
@@ -225,7 +255,7 @@ def sheet_tables(sheet_cells: DataFrame, mapping_rules: DataFrame, aliases: Data
     """
     headers = n.detect_headers(sheet_cells).checkpoint()
     metadata = sheet_metadata(sheet_cells, aliases, statements, headers,
-                              stored_wins).checkpoint()
+                              stored_wins, sheet_info).checkpoint()
     mapping = n.map_columns(sheet_cells, mapping_rules, headers).checkpoint()
     return {"headers": headers, "metadata": metadata, "mapping": mapping}
 
@@ -234,9 +264,9 @@ def prepare(sheet_cells: DataFrame, mapping_rules: DataFrame, aliases: DataFrame
             statements: DataFrame | None = None,
             required_columns: Sequence[str] = n.REQUIRED_COLUMNS,
             required_metadata: Sequence[str] = n.REQUIRED_METADATA,
-            stored_wins: bool = False) -> dict[str, DataFrame]:
+            stored_wins: bool = False, sheet_info: DataFrame | None = None) -> dict[str, DataFrame]:
     """The per-sheet tables of :func:`sheet_tables` plus each sheet's status."""
-    p = sheet_tables(sheet_cells, mapping_rules, aliases, statements, stored_wins)
+    p = sheet_tables(sheet_cells, mapping_rules, aliases, statements, stored_wins, sheet_info)
     p["status"] = ingest_status(sheet_cells, p["metadata"], p["mapping"], p["headers"],
                                 required_columns, required_metadata).checkpoint()
     return p
@@ -246,7 +276,7 @@ def ingest(sheet_cells: DataFrame, mapping_rules: DataFrame, aliases: DataFrame,
            statements: DataFrame | None = None,
            required_columns: Sequence[str] = n.REQUIRED_COLUMNS,
            required_metadata: Sequence[str] = n.REQUIRED_METADATA,
-           stored_wins: bool = False) -> dict[str, DataFrame]:
+           stored_wins: bool = False, sheet_info: DataFrame | None = None) -> dict[str, DataFrame]:
     """Run the whole flow from raw sheets; returns ledger, statements, status and rejects.
 
     Only sheets whose status is ready reach the ledger and statements;
@@ -255,7 +285,7 @@ def ingest(sheet_cells: DataFrame, mapping_rules: DataFrame, aliases: DataFrame,
     folder; ledger, rejects and row counts are all read from that copy.
     """
     p = prepare(sheet_cells, mapping_rules, aliases, statements,
-                required_columns, required_metadata, stored_wins)
+                required_columns, required_metadata, stored_wins, sheet_info)
     ready = p["status"].where(F.col("status") == STATUS_READY).select("statement_id")
     typed = (typed_rows(sheet_cells.join(ready, "statement_id", "left_semi"),
                         p["mapping"], p["metadata"], p["headers"])
@@ -264,3 +294,48 @@ def ingest(sheet_cells: DataFrame, mapping_rules: DataFrame, aliases: DataFrame,
                          typed.where(F.col("txn_date").isNotNull()))
     return {"ledger": number_accepted(typed), "statements": stm, "status": p["status"],
             "rejects": rejected_rows(typed)}
+
+
+def complete_sheet_info(sheet_cells: DataFrame, aliases: DataFrame, sheet_info: DataFrame) -> DataFrame:
+    """Metadata of each sheet with a header: its own, filled up with what users entered for it.
+
+    ``from_stored`` names the fields that users filled and ``missing`` those
+    that nobody did. A value found in the sheet is never replaced.
+    """
+    headers = n.detect_headers(sheet_cells)
+    own = sheet_metadata(sheet_cells, aliases, None, headers)
+    entered = entered_values(sheet_info).select(
+        "statement_id", *[F.col(c).alias(f"entered_{c}") for c in n.EXPECTED_METADATA])
+    names = lambda test: F.array_sort(F.array_compact(F.array(
+        *[F.when(test(c), F.lit(c)) for c in n.EXPECTED_METADATA])))
+    return own.join(entered, "statement_id", "left").select(
+        "statement_id", *[F.coalesce(c, f"entered_{c}").alias(c) for c in n.EXPECTED_METADATA],
+        "generated_on", "opening_balance",
+        names(lambda c: F.col(c).isNull() & F.col(f"entered_{c}").isNotNull()).alias("from_stored"),
+        names(lambda c: F.coalesce(c, f"entered_{c}").isNull()).alias("missing"))
+
+
+_ENTERED_SQL = ", ".join(
+    f"nullif({trim_sql(c)}, '') AS e_{c}" if not c.endswith("_date") else f"{c} AS e_{c}" for c in n.EXPECTED_METADATA)
+COMPLETE_SHEET_INFO_SQL = f"""
+WITH told AS (SELECT * FROM ({n.EXTRACT_PREAMBLE_SQL})),
+typed AS (
+  WITH sheet_cells AS (
+    SELECT statement_id, 1 AS row_no, [generated_on, opening_balance] AS cells, NULL AS error FROM told)
+  SELECT statement_id, max(as_date) FILTER (position = 1) AS generated_on,
+         max(as_amount) FILTER (position = 2) AS opening_balance
+  FROM ({n.STANDARDIZE_VALUES_SQL}) GROUP BY statement_id),
+own AS (
+  SELECT i.statement_id, i.own_name, i.own_account, i.own_bank, told.currency, d.start_date, d.end_date,
+         typed.generated_on, typed.opening_balance
+  FROM ({n.INFER_IDENTITY_SQL}) i LEFT JOIN told USING (statement_id) LEFT JOIN typed USING (statement_id)
+  LEFT JOIN ({n.INFER_PERIOD_SQL}) d USING (statement_id)),
+entered AS (SELECT statement_id, {_ENTERED_SQL} FROM sheet_info)
+SELECT statement_id, {", ".join(f"coalesce({c}, e_{c}) AS {c}" for c in n.EXPECTED_METADATA)},
+       generated_on, opening_balance,
+       list_sort(list_filter([{", ".join(f"CASE WHEN {c} IS NULL AND e_{c} IS NOT NULL THEN '{c}' END" for c in n.EXPECTED_METADATA)}],
+                             lambda x: x IS NOT NULL)) AS from_stored,
+       list_sort(list_filter([{", ".join(f"CASE WHEN coalesce({c}, e_{c}) IS NULL THEN '{c}' END" for c in n.EXPECTED_METADATA)}],
+                             lambda x: x IS NOT NULL)) AS missing
+FROM own LEFT JOIN entered USING (statement_id)
+"""

@@ -67,13 +67,22 @@ def upsert_mapping_rules(spark: SparkSession, base: str, out_dir: str | None = N
 
 
 def _ingest(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    return ig.ingest(_cells(spark, base), load(spark, base, "mapping_rules"),
-                     load(spark, base, "company_aliases"), load(spark, base, "statements"))
+    return ig.ingest(_cells(spark, base), load(spark, base, "mapping_rules"), load(spark, base, "company_aliases"),
+                     load(spark, base, "statements"), sheet_info=load(spark, base, "sheet_info"))
 
 
 def ingest_status(spark: SparkSession, base: str) -> DataFrame:
     return ig.prepare(_cells(spark, base), load(spark, base, "mapping_rules"),
-                      load(spark, base, "company_aliases"), load(spark, base, "statements"))["status"]
+                      load(spark, base, "company_aliases"), load(spark, base, "statements"),
+                      sheet_info=load(spark, base, "sheet_info"))["status"]
+
+
+def complete_sheet_info(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Complete each raw sheet's metadata with what users entered, and save it by statement."""
+    done = ig.complete_sheet_info(_cells(spark, base), load(spark, base, "company_aliases"),
+                                  load(spark, base, "sheet_info")).checkpoint()
+    replace_rows_of(spark, done, done, out_dir or scratch_path(spark, "sheet-info"))
+    return done
 
 
 def project_ledger(spark: SparkSession, base: str) -> DataFrame:
@@ -84,7 +93,8 @@ def project_ledger(spark: SparkSession, base: str) -> DataFrame:
     """
     cells = _cells(spark, base)
     p = ig.sheet_tables(cells, load(spark, base, "mapping_rules"),
-                        load(spark, base, "company_aliases"), load(spark, base, "statements"))
+                        load(spark, base, "company_aliases"), load(spark, base, "statements"),
+                        sheet_info=load(spark, base, "sheet_info"))
     typed = ig.typed_rows(cells, p["mapping"], p["metadata"], p["headers"]).checkpoint()
     return ig.number_accepted(typed)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "ledger", "statements", "sheet_cells", "mapping_rules", "company_aliases",
-    "category_rules", "landing_files", "invoices", "cashflows",
+    "category_rules", "landing_files", "invoices", "cashflows", "sheet_info",
 )
 
 

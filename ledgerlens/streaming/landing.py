@@ -22,8 +22,8 @@ from ledgerlens.sources.versions import read_current
 from ledgerlens.streaming.streams import merge_updates
 
 # Statement exports as landed carry no time, type or counterparty-account
-# columns; those are empty on purpose, and the holder, bank and currency are
-# not part of the file.
+# columns; those are empty on purpose. Holder, bank and currency are not part
+# of the file either; users may have entered them.
 LANDING_REQUIRED_COLUMNS = ("txn_date", "counterparty", "memo", "inflow", "outflow", "balance")
 LANDING_REQUIRED_METADATA = ("own_account", "start_date", "end_date")
 LANDING_SHEET = "csv"
@@ -71,6 +71,12 @@ def file_name_metadata(sheets: DataFrame) -> DataFrame:
     return one.select(*[cols[f.name].alias(f.name) for f in STATEMENTS.fields])
 
 
+def entered_for_files(sheets: DataFrame, sheet_info: DataFrame) -> DataFrame:
+    """What users entered for landed files, which they know by company and base name, under the sheets' keys."""
+    entered = sheet_info.where(F.col("sheet").isNull()).drop("statement_id", "sheet")
+    return sheets.select("statement_id", "company", "file").distinct().join(entered, ["company", "file"])
+
+
 def without_outdated(sheets: DataFrame, status: DataFrame | None) -> DataFrame:
     """Sheets without those of which ``status`` knows a later delivery.
 
@@ -84,12 +90,14 @@ def without_outdated(sheets: DataFrame, status: DataFrame | None) -> DataFrame:
 
 
 def ingest_landed_batch(spark: SparkSession, files: DataFrame, batch_id: int, store: str,
-                        status_table: str, mapping_rules: DataFrame, aliases: DataFrame) -> None:
+                        status_table: str, mapping_rules: DataFrame, aliases: DataFrame,
+                        sheet_info: DataFrame | None = None) -> None:
     """Ingest one micro-batch of landed files into the ledger store and the status table."""
     sheets = without_outdated(landing_sheets(files), read_current(spark, status_table)).persist()
     try:
         parts = ingest(sheets, mapping_rules, aliases, file_name_metadata(sheets),
-                       LANDING_REQUIRED_COLUMNS, LANDING_REQUIRED_METADATA, stored_wins=True)
+                       LANDING_REQUIRED_COLUMNS, LANDING_REQUIRED_METADATA, stored_wins=True,
+                       sheet_info=None if sheet_info is None else entered_for_files(sheets, sheet_info))
         replace_statements(spark, parts["ledger"], store, sent=parts["statements"])
         status = parts["status"].select(
             "statement_id", "company", "batch_id", "file", "status",
@@ -102,7 +110,8 @@ def ingest_landed_batch(spark: SparkSession, files: DataFrame, batch_id: int, st
 
 def ingest_landing_stream(spark: SparkSession, landing_root: str, store: str, status_table: str,
                           checkpoint: str, mapping_rules: DataFrame, aliases: DataFrame,
-                          trigger_once: bool = True, max_files_per_trigger: int | None = None):
+                          trigger_once: bool = True, max_files_per_trigger: int | None = None,
+                          sheet_info: DataFrame | None = None):
     """Start (or resume) the landing ingest; with ``trigger_once`` process what is there and stop."""
     root = landing_root.rstrip("/")
     parent = root.rsplit("/", 1)[0]
@@ -116,7 +125,7 @@ def ingest_landing_stream(spark: SparkSession, landing_root: str, store: str, st
                        "length", "content")
     writer = (files.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, bid: ingest_landed_batch(
-                  spark, df, bid, store, status_table, mapping_rules, aliases)))
+                  spark, df, bid, store, status_table, mapping_rules, aliases, sheet_info)))
     if trigger_once:
         q = writer.trigger(availableNow=True).start()
         q.awaitTermination()

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "ledger", "statements", "sheet_cells", "mapping_rules", "company_aliases",
-    "category_rules", "landing_files", "invoices", "cashflows",
+    "category_rules", "landing_files", "invoices", "cashflows", "sheet_info",
 )
 
 

@@ -24,6 +24,7 @@ CASES = [
     (intake.upsert_mapping_rules, n.UPSERT_MAPPING_RULES_SQL),
     (intake.infer_period, n.INFER_PERIOD_SQL),
     (intake.standardize_values, n.STANDARDIZE_VALUES_SQL),
+    (intake.complete_sheet_info, ig.COMPLETE_SHEET_INFO_SQL),
 ]
 
 
@@ -99,6 +100,35 @@ def test_layouts(spark):
                     (3, Decimal("0.00"), Decimal("0.00"))]
 
 
+INFO = ("statement_id string, company string, file string, sheet string, own_name string, own_account string, "
+        "own_bank string, currency string, start_date date, end_date date")
+
+
+def test_which_holder_account_and_bank_win(spark):
+    """The sheet's own value, then what users entered, then stored metadata, then a column of the sheet. All made up."""
+    top = [["公司名称", "Own"]]
+    body = [["交易日期", "摘要", "户名", "本方账号", "开户行"], ["2020-01-02", "a", "Col", "0111", "X"], ["2020-01-03", "b", "Col", "0222", "X"]]
+    cells = sheet(spark, "A", "d1/a2020.csv", "Sheet1", top + body).unionByName(sheet(spark, "B", "d1/b2020.csv", "Sheet1", body))
+    named = {"own_name": "户名", "own_account": "本方账号", "own_bank": "开户行"} | dict.fromkeys(
+        set(n.REQUIRED_COLUMNS) - {"txn_date", "memo"}, "none")
+    rules = spark.createDataFrame([("acme", f"d1/{f}2020.csv-Sheet1", c, h, 1) for f in "ab" for c, h in named.items()],
+                                  "company string, rule_name string, target_column string, source_header string, version bigint")
+    aliases = spark.createDataFrame([], "alias string, company string, priority int")
+    info = spark.createDataFrame([("A", "acme", "d1/a2020.csv", "Sheet1", "Entered", " 0999 ", "", None, None, None),
+                                  ("other", "acme", "x", "y", "Z", "1", "Z", "Z", None, None)], INFO)
+    stored = spark.createDataFrame([("A", "Stored", "1", "Bank", "CNY")], "statement_id string, own_name string, own_account string, "
+                                   "own_bank string, currency string").select("*", *[F.lit(None).cast(t).alias(c) for c, t in (
+                                       ("start_date", "date"), ("end_date", "date"), ("generated_on", "date"), ("opening_balance", "decimal(20,2)"))])
+    parts = ig.ingest(cells, rules, aliases, stored, sheet_info=info)
+    status = {r.statement_id: (r.status, r.missing_metadata) for r in parts["status"].collect()}
+    assert status == {"A": ("ready", []), "B": ("ready", ["currency"])}
+    rows = {(r.statement_id, r.row_no): (r.own_name, r.own_account, r.own_bank) for r in parts["ledger"].collect()}
+    assert rows == {("A", 1): ("Own", "0999", "Bank"), ("A", 2): ("Own", "0999", "Bank"),
+                    ("B", 1): ("Col", "0111", "X"), ("B", 2): ("Col", "0222", "X")}
+    statements = {r.statement_id: (r.own_name, r.own_account, r.own_bank, r.currency) for r in parts["statements"].collect()}
+    assert statements == {"A": ("Own", "0999", "Bank", "CNY"), "B": ("Col", None, "X", None)}
+
+
 @pytest.mark.parametrize("name,start,end", [
     ("acme2019.xlsx", dt.date(2019, 1, 1), dt.date(2019, 12, 31)),
     ("202002acme.xlsx", dt.date(2020, 2, 1), dt.date(2020, 2, 29)),

@@ -8,6 +8,7 @@ from ledgerlens.operators import classify as c
 from ledgerlens.plans import live
 from ledgerlens.sources.sinks import read_statements
 from ledgerlens.sources.tables import load
+from ledgerlens.streaming import landing
 from ledgerlens.streaming import streams as st
 from oracle import assert_matches
 
@@ -103,3 +104,12 @@ def test_landing_stream_replaces_a_corrected_delivery(spark, tmp_path):
     ld.ingest_landing_stream(spark, str(root / "landing"), store, status, ckpt, rules, aliases)
     assert sorted(read_statements(spark, store).collect(), key=lambda r: r.row_no) == rows
     assert st.read_current(spark, status).collect() == current
+
+
+def test_landed_files_take_what_users_entered(spark):
+    """Known by company and base name; a row with a sheet belongs to another delivery. Names are made up."""
+    sheets = spark.createDataFrame([("k1", "acme", "62220000_2020.csv"), ("k2", "bolt", "62220000_2020.csv")],
+                                   "statement_id string, company string, file string")
+    info = spark.createDataFrame([("x", "acme", "62220000_2020.csv", None, "Acme"), ("y", "bolt", "62220000_2020.csv", "S", "Bolt")],
+                                 "statement_id string, company string, file string, sheet string, own_name string")
+    assert [(r.statement_id, r.own_name) for r in landing.entered_for_files(sheets, info).collect()] == [("k1", "Acme")]
