@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PIVOTS = 48
+# Rows that one task compares with the queries at most.
+PART_ROWS = 1 << 17
 BLOCK = 4096
 BLOCKS = "part int, ids binary, vectors binary"
 
@@ -95,7 +97,8 @@ def top_k(vectors: DataFrame, is_query, k: int = 5, scale: int = 256) -> DataFra
     if largest is None:
         return spark.createDataFrame([], result)
     # a fixed number of pivots, whatever the size of the table
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(4 * PIVOTS).select("embedding").toArrow()
+    whole = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    sample = rows.where(whole & (F.size("embedding") > 0)).orderBy(F.xxhash64("vec_id"), "vec_id").limit(4 * PIVOTS).select("embedding").toArrow()
     pivots = np.unique(_matrix(sample.column(0).combine_chunks(), scale)[0], axis=0)[:PIVOTS]
     pivots = np.hstack([pivots, np.sqrt(np.maximum(largest - (pivots ** 2).sum(1), 0))[:, None]])
 
@@ -133,10 +136,10 @@ def top_k(vectors: DataFrame, is_query, k: int = 5, scale: int = 256) -> DataFra
     near = np.array([r["distance"] for r in summary])
     cells = {r["cell"]: r for r in summary}
     total = sum(r["rows"] for r in cells.values())
-    # a cell with many rows is dealt over several parts, fewer than two for each pivot in all
+    # a cell with many rows is dealt over several parts: two for each pivot in all, and more in large tables
     parts, first = {}, 0
     for c, r in cells.items():
-        n = -(-r["rows"] * PIVOTS // total)
+        n = max(-(-r["rows"] * PIVOTS // total), -(-r["rows"] // PART_ROWS))
         parts[c], first = range(first, first + n), first + n
 
     def keep(batches):

@@ -73,7 +73,8 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, b
     least ``min_chars`` code points that occur in at least ``min_docs``
     documents lose all their lines, but for those in the largest doc_id
     holding the key. Returns the columns of ``docs`` with the new ``text``,
-    and ``n_lines`` (before) and ``n_dropped``. A null or empty text is one
+    and ``n_lines`` (before) and ``n_dropped``, which replace columns of these
+    names. A null or empty text is one
     empty line and comes back empty. Rows that repeat a doc_id count as
     documents of their own.
     """
@@ -87,18 +88,17 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, b
     # read back without buckets, so that a join with a very common line can be split
     common = saved(runs.merged().where(F.col("n_docs") >= min_docs), "common-lines")
     dropped = (lines.join(common, ["key", "check"]).where(F.col("doc_id") != F.col("last_doc"))
-               .groupBy("doc_id").agg(F.collect_set("key").alias("__keys")))
+               .groupBy("doc_id").agg(F.collect_set("key").alias("keys")))
 
-    split = F.split(F.coalesce(F.col("text"), F.lit("")), "\n", -1)
+    # a document's own columns travel in a struct, so no name can clash
+    split = F.split("text", "\n", -1)
     stays = F.filter(split, lambda x: ~(
-        (F.char_length(line_key(x)) >= min_chars) & F.array_contains("__keys", F.xxhash64(line_key(x)))))
-    out = (docs.withColumn("__doc", F.col("doc_id").cast("long"))
-           .join(dropped.withColumnRenamed("doc_id", "__doc"), "__doc", "left")
-           .withColumn("__stays", F.when(F.col("__keys").isNotNull(), stays)))
-    return out.select(
-        *[docs[c] for c in docs.columns if c != "text"],
-        F.when(F.col("__keys").isNull(), F.coalesce(docs["text"], F.lit("")))
-        .otherwise(F.array_join("__stays", "\n")).alias("text"),
-        F.size(split).cast("long").alias("n_lines"),
-        F.when(F.col("__keys").isNull(), 0).otherwise(F.size(split) - F.size("__stays")).cast("long")
-        .alias("n_dropped")).select(*docs.columns, "n_lines", "n_dropped")
+        (F.char_length(line_key(x)) >= min_chars) & F.array_contains("keys", F.xxhash64(line_key(x)))))
+    out = (docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+                       F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("document"))
+           .join(dropped, "doc_id", "left").withColumn("stays", F.when(F.col("keys").isNotNull(), stays)))
+    new = {"text": F.when(F.col("keys").isNull(), F.col("text")).otherwise(F.array_join("stays", "\n")),
+           "n_lines": F.size(split).cast("long"),
+           "n_dropped": F.when(F.col("keys").isNull(), 0).otherwise(F.size(split) - F.size("stays")).cast("long")}
+    names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")] + ["n_lines", "n_dropped"]
+    return out.select(*[new[c].alias(c) if c in new else F.col("document").getField(c).alias(c) for c in names])

@@ -58,7 +58,7 @@ def prefix_counts(texts: DataFrame, size: int) -> np.ndarray:
 def repeated_windows(docs: DataFrame, size: int, buckets: int) -> DataFrame:
     """Packed spans of all windows whose words also start earlier in the corpus."""
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL")
     small = prefix_counts(texts, size) <= GROUP
 
     def split(batches):

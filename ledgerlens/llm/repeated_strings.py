@@ -291,7 +291,7 @@ def repeated_spans(docs: DataFrame, size: int, buckets: int, group_size: int = G
     """Packed spans of all ``size``-byte windows that occur anywhere else as well."""
     spark = docs.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL")
     path = scratch_path(spark, "repeated-neighbourhoods")
     _whole_repeats(_suffix_tuples(texts, size, max(1, size * 2 // 5), tasks), tasks, buckets,
                    group_size).write.parquet(path)

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import textarrays as ta
 
+# Stands for a missing doc_id where spans are looked up; no span has it.
+UNNAMED = -(1 << 63)
 SPANS = "bucket int, docs binary, starts binary, counts binary"
 
 
@@ -65,16 +67,19 @@ def cut_out(docs: DataFrame, found: DataFrame, buckets: int, cut: Callable[[byte
             schema: str) -> DataFrame:
     """Bring every text and its spans together; ``cut`` returns the columns after doc_id.
 
-    ``found`` has the columns of SPANS. Documents without spans get empty arrays.
+    ``found`` has the columns of SPANS. Documents without spans get empty arrays,
+    and so do rows without a doc_id.
     """
     schema = f"doc_id long, {schema}"
 
     def run(texts: pa.Table, spans: pa.Table) -> pa.Table:
-        ids = texts.column("doc_id").to_numpy()
-        rows = [(int(i), *cut((t.as_py() or "").encode(), starts, counts)) for i, t, (starts, counts) in
-                zip(ids, texts.column("text"), spans_by_row(ids, unpacked(spans)))]
+        named = texts.column("doc_id")
+        ids = named.fill_null(UNNAMED).to_numpy()
+        rows = [(i, *cut((t.as_py() or "").encode(), starts, counts)) for i, t, (starts, counts) in
+                zip(named.to_pylist(), texts.column("text"), spans_by_row(ids, unpacked(spans)))]
         return pa.Table.from_batches([batch(rows, schema)])
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
-                        F.pmod(F.col("doc_id").cast("long"), F.lit(buckets)).cast("int").alias("bucket"))
+                        F.pmod(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")), F.lit(buckets))
+                        .cast("int").alias("bucket"))
     return texts.groupBy("bucket").cogroup(found.groupBy("bucket")).applyInArrow(run, schema)
