@@ -3,7 +3,8 @@
 Two sets as alike as asked must share a token among the first few of each,
 whatever the order of all tokens. Rare tokens come first in every order, and
 the orders differ among equally rare ones. Pairs come from the first order and
-must share a first token under all others too before their texts are compared.
+must share a first token under all others too. That is decided from short
+profiles, so only the texts of pairs that pass every order are moved and compared.
 
 Equal sets are joined at once. Groups of near copies are first linked to one of
 their members, and only pairs that no chain of links connects yet are listed,
@@ -34,6 +35,8 @@ SHAPE = 256
 BLOCK = 2048
 FILTER_BITS = 1 << 20
 
+PROFILE = "doc_id long, fine binary, " + ", ".join(f"first_{order} binary" for order in range(1, ORDERS))
+
 
 def shingles(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Owner and key of every shingle of lower-cased words; a short text is one shingle."""
@@ -178,25 +181,75 @@ def cross_pairs(members: DataFrame, percent: int) -> DataFrame:
     return dealt.repartition(*group).sortWithinPartitions(*group).mapInArrow(run, "a long, b long")
 
 
-def texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """The texts of the given doc_ids, one row each, stored by doc_id.
+class IdFilter:
+    """Picks out the given doc_ids and few others. One bit for each remainder of a doc_id, so its size is fixed."""
+
+    def __init__(self, ids: DataFrame):
+        bits = np.zeros(FILTER_BITS, bool)
+        # at most FILTER_BITS numbers
+        bits[[r[0] for r in ids.select(F.pmod("doc_id", F.lit(FILTER_BITS))).distinct().collect()]] = True
+        self.packed = np.packbits(bits)
+
+    def __call__(self, ids: np.ndarray) -> np.ndarray:
+        slot = ids % FILTER_BITS
+        return (self.packed[slot >> 3] >> (7 - (slot & 7)) & 1).astype(bool)
 
-    A filter of fixed size, one bit for each remainder of a doc_id, lets most
-    other texts stay where they are; the join behind it makes the choice exact.
+
+def profiles(texts: DataFrame, among: IdFilter, weights: np.ndarray, size: int, percent: int) -> DataFrame:
+    """What pairs of these documents are filtered by before any text moves, a fraction of the text's size.
+
+    Per document: its first tokens under each further order (32 bits of each),
+    and a shape with about as many slots as it has tokens.
     """
-    bits = np.zeros(FILTER_BITS, bool)
-    # at most FILTER_BITS numbers
-    bits[[r[0] for r in ids.select(F.pmod("doc_id", F.lit(FILTER_BITS))).distinct().collect()]] = True
-    packed = np.packbits(bits)
 
-    @F.pandas_udf("boolean")
-    def may_be_asked(doc_id: pd.Series) -> pd.Series:
-        slot = doc_id.to_numpy() % FILTER_BITS
-        return pd.Series((packed[slot >> 3] >> (7 - (slot & 7)) & 1).astype(bool))
+    def run(batches):
+        for batch in batches:
+            batch = batch.filter(pa.array(among(batch.column("doc_id").fill_null(0).to_numpy())))
+            offsets, data = ta.text_bytes(batch.column("text"))
+            ids = batch.column("doc_id").to_pylist()
+            for a, b in ta.slices(offsets):
+                owner, keys = _sets(*shingles(data[offsets[a]: offsets[b]], offsets[a: b + 1] - offsets[a], size))
+                tokens = np.split(keys, np.searchsorted(owner, np.arange(1, b - a)))
+                firsts = []
+                for order in range(1, ORDERS):
+                    counts, first = first_tokens(owner, keys, b - a, weights, order, percent)
+                    firsts.append(np.split(first.astype(np.uint32), np.cumsum(counts)[:-1]))
+                rows = []
+                for i, own in enumerate(tokens):
+                    slots = max(SHAPE, 1 << len(own).bit_length())
+                    shape = np.bincount((own >> np.uint64(20)).astype(np.int64) & (slots - 1), minlength=slots)
+                    rows.append((ids[a + i], np.minimum(shape, 255).astype(np.uint8).tobytes(),
+                                 *(f[i].tobytes() for f in firsts)))
+                yield sp.batch(rows, PROFILE)
 
-    buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    asked = texts.where(may_be_asked("doc_id")).join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return saved_by_key(asked, ["doc_id"], buckets)
+    return texts.mapInArrow(run, PROFILE)
+
+
+def pass_all_orders(pairs: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that share a first token under every further order, and whose fine shapes allow a link.
+
+    ``pairs`` also has the sizes of both sets, ``n_a`` and ``n_b``.
+    """
+    fields = [f.split()[0] for f in PROFILE.split(", ")][1:]
+    side = lambda s: found.select(F.col("doc_id").alias(s), *[F.col(f).alias(f"{f}_{s}") for f in fields])
+
+    def alike(r: dict) -> bool:
+        one, two = (np.frombuffer(r[f"fine_{s}"], np.uint8).astype(np.int64) for s in "ab")
+        # slots go by a token's last bits, so the finer shape folds onto the coarser one
+        slots = min(len(one), len(two))
+        apart = np.abs(one.reshape(-1, slots).sum(0) - two.reshape(-1, slots).sum(0))
+        # what a slot holds beyond 255 isn't known
+        apart[(one.reshape(-1, slots).max(0) == 255) | (two.reshape(-1, slots).max(0) == 255)] = 0
+        return (100 + percent) * int(apart.sum()) <= (100 - percent) * (r["n_a"] + r["n_b"]) and all(
+            len(np.intersect1d(*(np.frombuffer(r[f"{f}_{s}"], np.uint32) for s in "ab"))) for f in fields[1:])
+
+    def run(batches):
+        for batch in batches:
+            for part in range(0, len(batch), 64):
+                rows = batch.slice(part, 64)
+                yield rows.select(["a", "b"]).filter(pa.array([alike(r) for r in rows.to_pylist()], pa.bool_()))
+
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a long, b long")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, weights: np.ndarray, size: int,
@@ -204,24 +257,31 @@ def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, weights: np.nd
     """Pairs (a, b) that pass the filters of all orders, and whose whole sets are alike enough."""
     side = lambda s: sets.select(F.col("doc_id").alias(s), F.col("n_shingles").alias(f"n_{s}"),
                                  F.col("shape").alias(f"shape_{s}"))
+    ends = lambda of: of.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
 
     def able(batches):
         for batch in batches:
             shapes = [np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SHAPE)
                       for c in ("shape_a", "shape_b")]
             total = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
-            yield batch.select(["a", "b"]).filter(pa.array(may_link(*shapes, total, percent)))
-
-    near = saved(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(able, "a long, b long"), "candidate-pairs")
-    texts = texts_of(texts, near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+            yield batch.select(["a", "b", "n_a", "n_b"]).filter(pa.array(may_link(*shapes, total, percent)))
+
+    near = saved(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(able, "a long, b long, n_a long, n_b long"),
+                 "candidate-pairs")
+    asked = ends(near)
+    found = (profiles(texts, IdFilter(asked), weights, size, percent).join(asked, "doc_id", "left_semi")
+             .dropDuplicates(["doc_id"]))
+    near = saved(pass_all_orders(near, saved(found, "profiles"), percent), "filtered-pairs")
+    asked = ends(near)
+    among = IdFilter(asked)
+    may_be_asked = F.pandas_udf(lambda ids: pd.Series(among(ids.to_numpy())), "boolean")
+    buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # most other texts stay where they are; the join makes the choice exact
+    texts = saved_by_key(texts.where("doc_id IS NOT NULL").where(may_be_asked("doc_id"))
+                         .join(asked, "doc_id", "left_semi").dropDuplicates(["doc_id"]), ["doc_id"], buckets)
     both = (near.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
 
-    def shared(one: tuple, two: tuple, n: int) -> np.ndarray:
-        """How many elements two sets of each pair have in common."""
-        owner, keys = np.concatenate([one[0], two[0]]), np.concatenate([one[1], two[1]])
-        return np.bincount(owner, minlength=n) - np.bincount(_sets(owner, keys)[0], minlength=n)
-
     def compare(batches):
         for whole in batches:
             for begin in range(0, len(whole), 256):
@@ -230,15 +290,9 @@ def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, weights: np.nd
                 for column in ("text_a", "text_b"):
                     offsets, data = ta.text_bytes(batch.column(column))
                     pair.append(_sets(*shingles(data[offsets[0]: offsets[-1]], offsets - offsets[0], size)))
-                passed = np.ones(n, bool)
-                for order in range(1, ORDERS):
-                    firsts = [first_tokens(*s, n, weights, order, percent) for s in pair]
-                    passed &= shared(*((np.repeat(np.arange(n), count), tokens) for count, tokens in firsts), n) > 0
-                batch = batch.filter(pa.array(passed))
-                new = np.cumsum(passed) - 1
-                pair = [(new[owner[passed[owner]]], keys[passed[owner]]) for owner, keys in pair]
-                common = shared(*pair, len(batch))
-                union = sum(np.bincount(owner, minlength=len(batch)) for owner, _ in pair) - common
+                owner, keys = (np.concatenate(x) for x in zip(*pair))
+                union = np.bincount(_sets(owner, keys)[0], minlength=n)
+                common = np.bincount(owner, minlength=n) - union
                 yield batch.select(["a", "b"]).filter(pa.array(100 * common >= percent * union))
 
     return both.mapInArrow(compare, "a long, b long")
