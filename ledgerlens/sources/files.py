@@ -7,7 +7,10 @@ executors, one file per input row, and never on the driver.
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterable, Iterator
+from itertools import batched
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +25,9 @@ CELLS_SCHEMA = T.StructType([
     T.StructField("cells", T.ArrayType(T.StringType())),
     T.StructField("error", T.StringType()),
 ])
+_CELLS_ARROW = pa.schema([("path", pa.string()), ("row_no", pa.int64()), ("cells", pa.list_(pa.string())),
+                          ("error", pa.string())])
+BATCH_ROWS = 5000
 
 
 def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
@@ -113,29 +119,29 @@ def decode_text(content: bytes) -> str | None:
     return None
 
 
+def arrow_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows as Arrow batches of a bounded number of rows, however many a file has."""
+    for part in batched(rows, BATCH_ROWS):
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*part), schema.types)], schema=schema)
+
+
+def _csv_rows(path: str, content: bytes | None) -> Iterator[tuple]:
+    """Path, line number, cells and error of each line, or of the whole file if it can't be decoded."""
+    name = path.rsplit("/", 1)[-1]
+    is_csv = "." in name and name.rsplit(".", 1)[-1].lower() == "csv"
+    text = decode_text(content) if is_csv and content is not None else None
+    if text is None:
+        yield path, None, None, "unreadable"
+        return
+    for no, line in enumerate(text.split("\n")[:-1], start=1):
+        yield path, no, split_csv_line(line.removesuffix("\r")), None
+
+
 def _decode_batches(batches):
-    for pdf in batches:
-        out_path, out_row, out_cells, out_err = [], [], [], []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            name = path.rsplit("/", 1)[-1]
-            is_csv = "." in name and name.rsplit(".", 1)[-1].lower() == "csv"
-            text = decode_text(bytes(content)) if is_csv and content is not None else None
-            if text is None:
-                out_path.append(path)
-                out_row.append(None)
-                out_cells.append(None)
-                out_err.append("unreadable")
-                continue
-            lines = text.split("\n")[:-1]
-            for no, line in enumerate(lines, start=1):
-                if line.endswith("\r"):
-                    line = line[:-1]
-                out_path.append(path)
-                out_row.append(no)
-                out_cells.append(split_csv_line(line))
-                out_err.append(None)
-        yield pd.DataFrame({"path": out_path, "row_no": pd.array(out_row, dtype="Int64"),
-                            "cells": out_cells, "error": out_err})
+    for batch in batches:
+        rows = (row for path, content in zip(batch.column("path"), batch.column("content"))
+                for row in _csv_rows(path.as_py(), content.as_py()))
+        yield from arrow_batches(rows, _CELLS_ARROW)
 
 
 def read_statement_cells(files: DataFrame) -> DataFrame:
@@ -146,4 +152,4 @@ def read_statement_cells(files: DataFrame) -> DataFrame:
     decoding runs in Arrow batches on the executors; each file is one input
     row, so files spread over all tasks.
     """
-    return kept_files(files).select("path", "content").mapInPandas(_decode_batches, CELLS_SCHEMA)
+    return kept_files(files).select("path", "content").mapInArrow(_decode_batches, CELLS_SCHEMA)

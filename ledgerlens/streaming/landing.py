@@ -1,9 +1,10 @@
 """Ingesting statement files as they land in per-company delivery folders.
 
-The landing tree is ``landing/<company>/<delivery>/<account>_<year>.csv``.
+The landing tree is ``landing/<company>/<delivery>/<account>_<year>.csv``, or
+``.xlsx``, where each worksheet is a statement of its own.
 Spark's file stream picks up new files; each micro-batch decodes them on
 the executors, runs the batch ingest and saves the ledger by statement key.
-The statement key is derived from company and file name only, so a
+The statement key is derived from company, file and worksheet name only, so a
 corrected copy of a file in a later delivery replaces the earlier rows.
 The latest delivery of a file wins, also when an older one arrives after it.
 """
@@ -19,6 +20,7 @@ from ledgerlens.schemas import STATEMENTS
 from ledgerlens.sources import files as fl
 from ledgerlens.sources.sinks import replace_statements
 from ledgerlens.sources.versions import read_current
+from ledgerlens.sources.workbooks import read_workbook_cells
 from ledgerlens.streaming.streams import merge_updates
 
 # Statement exports as landed carry no time, type or counterparty-account
@@ -44,11 +46,15 @@ def landing_sheets(files: DataFrame) -> DataFrame:
         F.col("delivery").desc(), F.col("modification_time").desc())
     chosen = (listed.withColumn("rn", F.row_number().over(latest)).where("rn = 1")
               .select("path", "company", "delivery", "file_name"))
-    cells = fl.read_statement_cells(files.join(chosen.select("path"), "path", "left_semi"))
+    files = files.join(chosen.select("path"), "path", "left_semi")
+    is_workbook = F.lower("path").endswith(".xlsx")
+    cells = (fl.read_statement_cells(files.where(~is_workbook)).withColumn("sheet", F.lit(LANDING_SHEET))
+             .unionByName(read_workbook_cells(files)))
+    # a worksheet is a statement of its own, any other file is one as a whole
+    sheet_name = F.when(is_workbook, F.col("sheet"))
     return cells.join(chosen, "path").select(
-        "company", F.col("delivery").alias("batch_id"), F.col("file_name").alias("file"),
-        F.lit(LANDING_SHEET).alias("sheet"),
-        F.md5(F.concat_ws("/", "company", "file_name")).alias("statement_id"),
+        "company", F.col("delivery").alias("batch_id"), F.col("file_name").alias("file"), "sheet",
+        F.md5(F.concat_ws("/", "company", "file_name", sheet_name)).alias("statement_id"),
         "row_no", "cells", "error")
 
 
