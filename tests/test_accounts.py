@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerlens.operators import accounts, due_diligence as dd, normalize as n
+from ledgerlens.operators import accounts, due_diligence as dd, normalize as n, passed_money
 from ledgerlens.plans import diligence, intake
 from ledgerlens.sources.sinks import embedded_jdbc_url, scan_sql_table
 from oracle import assert_matches
@@ -19,6 +19,7 @@ D = dt.date
 CASES = [
     (diligence.account_rollforward, accounts.ACCOUNT_ROLLFORWARD_SQL),
     (diligence.currency_positions, accounts.CURRENCY_POSITIONS_SQL),
+    (diligence.shared_counterparty_flows, passed_money.SHARED_COUNTERPARTY_FLOWS_SQL),
     (diligence.due_diligence_report, dd.DUE_DILIGENCE_SUMMARY_SQL),
     (intake.header_clashes, n.HEADER_CLASHES_SQL),
 ]
@@ -62,6 +63,37 @@ def test_overlapping_statements_count_once(spark):
     assert got == {5: (2, 2), 7: (1, 1), 0: (1, 1)}
 
 
+def test_statements_that_disagree_on_a_day(spark):
+    # made-up statements: a and b share January 3 to 5; c repeats a; d is another account
+    periods = [("a", "A", 1, 5), ("b", "A", 3, 9), ("c", "A", 1, 5), ("d", "B", 1, 9), ("e", "A", 9, 3)]
+    statements = spark.createDataFrame(
+        [("acme", account, s, D(2020, 1, lo), D(2020, 1, hi)) for s, account, lo, hi in periods],
+        "company string, own_account string, statement_id string, start_date date, end_date date")
+    own = [(1, 1, "9", None), (2, 3, "5", None), (3, 3, "5", None), (4, 4, None, "2"), (5, 5, "1", "0")]
+    rows = [(s, *r) for s in "acde" for r in own] + [("b", 1, 3, "5", "0"), ("b", 2, 3, "7", None), ("b", 3, 5, "1", None)]
+    ledger = spark.createDataFrame(
+        [(s, i, D(2020, 1, day), a and Decimal(a), b and Decimal(b)) for s, i, day, a, b in rows],
+        "statement_id string, row_no long, txn_date date, inflow decimal(20,2), outflow decimal(20,2)")
+    got = sorted(tuple(r)[2:] for r in accounts.overlap_conflicts(ledger.unionByName(ledger), statements).collect())
+    third, fourth = (D(2020, 1, 3), 1, 1), (D(2020, 1, 4),)
+    assert got == [("a", "b", *third, 2, 0), ("a", "b", *fourth, 1, 0, 0, -2),
+                   ("b", "c", *third, -2, 0), ("b", "c", *fourth, 0, 1, 0, 2)]
+
+
+def test_money_passes_through_a_shared_counterparty(spark):
+    # made-up payments: acme pays X and Y, which pay bolt; Bolt Ltd is a name of bolt itself
+    rows = [("acme", "X ", 1, None, "10"), ("acme", "X", 2, "1", "5"), ("bolt", "X", 3, "12", None), ("acme", "Y", 4, None, "12"),
+            ("bolt", "Y", 5, "90", None), ("acme", "Bolt Ltd", 6, None, "7"), ("bolt", "Bolt Ltd", 7, "7", None), ("bolt", " ", 8, "7", "7")]
+    ledger = spark.createDataFrame(
+        [("s", i, c, D(2020, 1, i), None, name, a and Decimal(a), b and Decimal(b)) for c, name, i, a, b in rows],
+        "statement_id string, row_no long, company string, txn_date date, own_name string, counterparty string, "
+        "inflow decimal(20,2), outflow decimal(20,2)")
+    statements = spark.createDataFrame([("bolt", "Bolt Ltd")], "company string, own_name string")
+    aliases = spark.createDataFrame([], "company string, alias string")
+    got = passed_money.shared_counterparty_flows(ledger.unionByName(ledger), statements, aliases).collect()
+    assert [tuple(r) for r in got] == [(2020, "acme", "bolt", 2, 27, 102, 24, "X")]
+
+
 def test_currencies_are_not_added(spark):
     daily = spark.createDataFrame(
         [("acme", "b", s, s, D(2020, 1, 1), Decimal(1), Decimal(0), Decimal(10)) for s in "pqrs"],

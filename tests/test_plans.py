@@ -48,7 +48,7 @@ def test_plan_has_no_pairs_and_no_python(spark, sf_small, job):
 
 def test_decoding_is_the_only_python_step(spark, sf_small):
     plan = _plan(spark, store.read_statement_cells(spark, sf_small))
-    assert "MapInPandas" in plan
+    assert "MapInArrow" in plan
 
 
 def test_scans_read_only_needed_columns(spark, sf_small):
