@@ -207,6 +207,24 @@ def file_name_of(c: str = "file") -> Column:
     return F.element_at(F.split(F.col(c), "/"), -1)
 
 
+def alias_in_name(names: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The alias (trimmed) found in each ``file_name``: highest priority, then longest, then smallest text.
+
+    Of a name's substrings only those are looked up that begin as an alias does
+    and are as long as one that begins so. Names without any alias are left out.
+    """
+    known = aliases.select(trim_ws("alias").alias("alias"), F.col("priority").cast("long")).where("alias <> ''")
+    lengths = known.select(F.substring("alias", 1, 2).alias("start"), F.length("alias").alias("n")).distinct()
+    places = (names.select("file_name").where("file_name <> ''").distinct()
+              .select("file_name", F.explode(F.expr("sequence(1, length(file_name))")).alias("at"))
+              .select("file_name", "at", F.explode(F.expr(
+                  "array_distinct(array(substring(file_name, at, 1), substring(file_name, at, 2)))")).alias("start")))
+    found = (places.join(lengths, "start").where("at + n - 1 <= length(file_name)")
+             .select("file_name", F.expr("substring(file_name, at, n)").alias("alias")).distinct().join(known, "alias"))
+    order = F.struct(F.col("priority").isNull(), -F.col("priority"), -F.length("alias"), "alias")
+    return found.groupBy("file_name").agg(F.min(order)["alias"].alias("file_alias"))
+
+
 def infer_identity(sheet_cells: DataFrame, aliases: DataFrame,
                    preamble: DataFrame | None = None, headers: DataFrame | None = None
                    ) -> DataFrame:
@@ -216,32 +234,16 @@ def infer_identity(sheet_cells: DataFrame, aliases: DataFrame,
     highest priority, then longest, then smallest text. Bank: the sheet
     name when it contains the word for bank, else the preamble's. Account:
     the leftmost 16 to 19 digit run in the first cell of row 1, else the
-    preamble's. Aliases are matched by an equi-join between every substring
-    of the (short) file name and the trimmed aliases, so no alias table is
-    ever broadcast unchecked and no pairs are enumerated.
+    preamble's.
     """
     headers = headers if headers is not None else detect_headers(sheet_cells)
     preamble = preamble if preamble is not None else extract_preamble(sheet_cells, headers)
     sheets = headers.select("statement_id", "file", "sheet", file_name_of().alias("file_name"))
-    n = F.length("file_name")
-    subs = (sheets.select("statement_id", "file_name",
-                          F.explode(F.sequence(F.lit(1), F.greatest(n, F.lit(1)))).alias("i"))
-            .select("statement_id", "file_name", "i",
-                    F.explode(F.sequence(F.lit(1), F.greatest(n - F.col("i") + 1, F.lit(1))))
-                    .alias("len"))
-            .select("statement_id", F.substring("file_name", F.col("i"), F.col("len")).alias("alias"))
-            .distinct())
-    a = aliases.select(trim_ws("alias").alias("alias"), "priority").where(F.col("alias") != "")
-    w = Window.partitionBy("statement_id").orderBy(
-        F.col("priority").desc_nulls_last(), F.length("alias").desc(), F.col("alias"))
-    ranked = (subs.join(a, "alias")
-              .withColumn("rn", F.row_number().over(w)).where("rn = 1")
-              .select("statement_id", F.col("alias").alias("file_alias")))
     first_cell = (_rows(sheet_cells).where(F.col("row_no") == 1)
                   .select("statement_id", F.get(F.col("cells"), 0).alias("a1")))
     digits = F.regexp_extract(F.coalesce(F.col("a1"), F.lit("")), "([0-9]{16,19})", 1)
     return (sheets.join(preamble, "statement_id", "left")
-            .join(ranked, "statement_id", "left")
+            .join(alias_in_name(sheets, aliases), "file_name", "left")
             .join(first_cell, "statement_id", "left")
             .select("statement_id",
                     F.coalesce("own_name", "file_alias").alias("own_name"),

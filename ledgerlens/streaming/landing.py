@@ -18,10 +18,9 @@ from pyspark.sql import types as T
 from ledgerlens.operators.ingest import ingest
 from ledgerlens.schemas import STATEMENTS
 from ledgerlens.sources import files as fl
+from ledgerlens.sources.changes import merge_updates, read_current
 from ledgerlens.sources.sinks import replace_statements
-from ledgerlens.sources.versions import read_current
 from ledgerlens.sources.workbooks import read_workbook_cells
-from ledgerlens.streaming.streams import merge_updates
 
 # Statement exports as landed carry no time, type or counterparty-account
 # columns; those are empty on purpose. Holder, bank and currency are not part

@@ -3,9 +3,9 @@
 Arriving rows are de-duplicated on their key by Spark's streaming state
 (no watermark: a repeat is ignored however late it comes, and no row is
 ever dropped for lateness). Aggregates run in update mode; each
-micro-batch's changed groups are merged into an updatable Parquet table
-through ``foreachBatch`` as a new committed table version, so replaying a
-batch after a failure writes the same table. State and progress live in
+micro-batch's changed groups are added to an updatable Parquet table
+through ``foreachBatch``, which doesn't rewrite the other groups and skips a
+batch that a failure makes Spark replay. State and progress live in
 the checkpoint folder, so a restarted query resumes where it stopped.
 
 At scale the de-duplication state grows with the number of distinct keys;
@@ -15,8 +15,6 @@ than in executor memory.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +22,7 @@ from ledgerlens.functions.sqltext import trim_sql
 from ledgerlens.functions.text import blank_to_null
 from ledgerlens.operators import classify as c
 from ledgerlens.schemas import INVOICES, LEDGER
-from ledgerlens.sources.versions import committed_versions, read_current, version_path
+from ledgerlens.sources.changes import merge_updates, read_current
 
 
 def read_table_stream(spark: SparkSession, folder: str, schema, name_glob: str | None = None,
@@ -38,25 +36,6 @@ def read_table_stream(spark: SparkSession, folder: str, schema, name_glob: str |
     return reader.load(folder)
 
 
-def merge_updates(spark: SparkSession, updates: DataFrame, table: str, keys: Sequence[str],
-                  batch_id: int) -> None:
-    """Write a new version of ``table`` with the rows of ``updates`` replacing same-key rows.
-
-    Version ``batch_id`` is built from the latest earlier committed version
-    and becomes current only once its write has committed. A replayed batch
-    whose version already committed is skipped, so replays are harmless.
-    """
-    versions = committed_versions(spark, table)
-    if batch_id in versions:
-        return
-    earlier = [v for v in versions if v < batch_id]
-    merged = updates
-    if earlier:
-        current = spark.read.parquet(version_path(table, earlier[-1]))
-        merged = current.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
-    merged.write.mode("overwrite").parquet(version_path(table, batch_id))
-
-
 def _run(query_writer, trigger_once: bool = True):
     q = (query_writer.trigger(availableNow=True) if trigger_once else query_writer).start()
     if trigger_once:

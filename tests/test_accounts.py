@@ -129,3 +129,17 @@ def test_database_selects_columns_and_rows(spark):
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(v,2" in plan and "GreaterThan(d,2019-01-01)" in plan
     assert "ReadSchema: struct<k:bigint,t:string>" in plan
+    # the same rows whichever column parts them among tasks; NULLs and repeats are read once
+    for column, parts in (("k", 3), ("v", 3), ("d", 1)):
+        split = scan_sql_table(spark, url, "SMALL", ["k"], split_column=column, tasks=3)
+        assert split.rdd.getNumPartitions() == parts
+        assert sorted(r.k for r in split.collect()) == [1, 1, 2, 3, 4]
+    got = scan_sql_table(spark, url, "SMALL", ["k", "t"], split_column="v", tasks=2,
+                         ranges=[("v", ">=", 2), ("d", ">", D(2019, 1, 1))])
+    assert [tuple(r) for r in got.collect()] == [(1, " a "), (1, " a ")]
+
+
+def test_an_empty_sql_table_has_no_bounds(spark):
+    url = embedded_jdbc_url()
+    spark.createDataFrame([], "k long").write.jdbc(url, "NO_ROWS", properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    assert scan_sql_table(spark, url, "NO_ROWS", ["k"], split_column="k").count() == 0

@@ -184,3 +184,18 @@ def test_bucketed_row_numbers_match_one_window(spark):
         expected += [(sid, p, i + 1) for i, p in enumerate(kept)]
     assert got == sorted(expected)
     assert ig.rejected_rows(typed.withColumn("first_cell", F.lit("x"))).count() == 4
+
+
+def test_aliases_in_file_names_equal_a_search_for_each(spark):
+    """Aliases of one letter, repeated, overlapping, padded and longer than the name."""
+    names = ["", "a", "ab", "acme_bank.csv", "Acme 北京分行.xlsx", "北京", "京北", "xxacmexx", "aaaa"]
+    aliases = [("a", 1), (" acme ", 1), ("acme", None), ("acme_bank.csv.old", 9), ("北京", 3), ("北京分行", 3), ("京", None),
+               ("b", 1), ("", 8), (None, 8), ("xx", -5), ("xa", -5), ("aaa", 0), ("aaa", 1)]
+    best = {}
+    for name in names:
+        found = [(p is None, -(p or 0), -len(a.strip()), a.strip()) for a, p in aliases if a and a.strip() in name]
+        if found:
+            best[name] = min(found)[3]
+    got = n.alias_in_name(spark.createDataFrame([(x,) for x in [*names, "ab", None]], "file_name string"),
+                          spark.createDataFrame(aliases, "alias string, priority int"))
+    assert sorted(map(tuple, got.collect())) == sorted(best.items())
