@@ -268,10 +268,14 @@ def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, weights: np.nd
 
     near = saved(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(able, "a long, b long, n_a long, n_b long"),
                  "candidate-pairs")
+    if near.isEmpty():
+        return near.select("a", "b")
     asked = ends(near)
     found = (profiles(texts, IdFilter(asked), weights, size, percent).join(asked, "doc_id", "left_semi")
              .dropDuplicates(["doc_id"]))
     near = saved(pass_all_orders(near, saved(found, "profiles"), percent), "filtered-pairs")
+    if near.isEmpty():
+        return near
     asked = ends(near)
     among = IdFilter(asked)
     may_be_asked = F.pandas_udf(lambda ids: pd.Series(among(ids.to_numpy())), "boolean")
@@ -355,6 +359,8 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
         else:
             pairs = cross_pairs(grouped.join(open_.select("token"), "token").join(shapes, "doc_id"), percent)
         new = saved(verified(pairs.distinct(), shapes, texts, weights, size, percent), "verified-links")
+        if found is not None and new.isEmpty():
+            continue
         links = new if links is None else links.unionByName(new)
         found = components(links)
 
