@@ -27,13 +27,14 @@ GROWTH = 1.02
 MIN_ROWS = 100
 # A limit lies this many inter-quantile distances (lower quartile to median)
 # above the median: junk lies high, so the lower half tells what is usual.
-SPREAD = 8.0
-# Most ratios are zero in most texts. So a limit also leaves room for a few
-# occurrences in a short text of the group (lower quartile of its words): eight
-# symbols, five repeated lines, three runs of eight words that stand twice, 16
-# words in capitals, eight repeats of the word before, eight words of 40 characters.
+SPREAD = 24.0
+# A ratio that is zero in most texts has no such distance. So a limit also leaves
+# room for a few occurrences in a short text of the group (lower quartile of its
+# words): eight symbols, five repeated lines, three runs of eight words that stand
+# twice, eight words in capitals, eight repeats of the word before, eight words of
+# 40 characters. Where texts differ, the distance is larger and sets the limit.
 ALLOWED = {"symbol_share": 8, "dup_line_share": 50, "repeat_share": 48,
-           "upper_share": 16, "stutter_share": 8, "word_length": 320}
+           "upper_share": 8, "stutter_share": 8, "word_length": 320}
 # A source's limits differ from its language's by this factor at most, and a language's from the corpus's.
 NEAR = 1.5
 # Word length depends on the script, so here a language is its own measure.
