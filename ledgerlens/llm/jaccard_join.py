@@ -337,8 +337,8 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
     same = ["n_shingles", "set_key", "set_check"]
     # one document stands for all with an equal set
     single = saved(sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("doc_id")), "distinct-sets")
-    tokens = (sets.select("doc_id", "first").join(single.select("doc_id"), "doc_id", "left_semi")
-              .select("doc_id", F.explode("first").alias("token")))
+    tokens = (sets.select("doc_id", "n_shingles", "first").join(single.select("doc_id"), "doc_id", "left_semi")
+              .select("doc_id", "n_shingles", F.explode("first").alias("token")))
     shared = tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token")
     tokens = saved(tokens.join(shared, "token"), "shared-tokens")
     shapes = saved_by_key(sets.select("doc_id", "n_shingles", "shape").join(single.select("doc_id"), "doc_id", "left_semi")
@@ -350,14 +350,17 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
             found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
         # tokens that still meet in different components
         turn = F.xxhash64("doc_id", F.lit(star)) if star else F.col("doc_id")
-        middle = F.min(F.struct(turn.alias("turn"), "doc_id", "component"))
+        middle = F.min(F.struct(turn.alias("turn"), "doc_id", "component", "n_shingles"))
         open_ = (grouped.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                               middle.alias("hub")).where("low < high"))
         if star < STARS:
-            pairs = grouped.join(open_, "token").where(F.col("component") != F.col("hub.component")).select(
+            # sets of too different sizes can't be alike, so their shapes needn't move
+            sizes = [F.col("n_shingles"), F.col("hub.n_shingles")]
+            able = (F.col("component") != F.col("hub.component")) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+            pairs = grouped.join(open_, "token").where(able).select(
                 F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b"))
         else:
-            pairs = cross_pairs(grouped.join(open_.select("token"), "token").join(shapes, "doc_id"), percent)
+            pairs = cross_pairs(grouped.drop("n_shingles").join(open_.select("token"), "token").join(shapes, "doc_id"), percent)
         new = saved(verified(pairs.distinct(), shapes, texts, weights, size, percent), "verified-links")
         if found is not None and new.isEmpty():
             continue
