@@ -7,9 +7,10 @@ must share a first token under all others too. That is decided from short
 profiles, so only the texts of pairs that pass every order are moved and compared.
 
 Equal sets are joined at once. Groups of near copies are first linked to one of
-their members, and only pairs that no chain of links connects yet are listed,
-so a group of thousands doesn't expand into all its pairs, and no link that
-would join two components is missed. Those pairs are listed block by block,
+their members, then along the fewest pairs of similar shapes that may join the
+rest. Only pairs that no chain of links connects by then are all listed, so a
+group of thousands doesn't expand into all its pairs, and no link that would
+join two components is missed. Those pairs are listed block by block,
 and only where the two sets' shapes (how many tokens fall into each of a few
 slots) allow them to be alike.
 """
@@ -29,7 +30,6 @@ from ledgerlens.llm.staging import saved, saved_by_key
 ORDERS = 3
 SLOTS = 1 << 18
 SLOT_PARTS = 64
-STARS = 2
 SHAPE = 256
 # Documents of one token that are compared at once; more are compared block by block.
 BLOCK = 2048
@@ -129,17 +129,41 @@ def described(texts: DataFrame, weights: np.ndarray, size: int, percent: int) ->
                                  "first array<long>")
 
 
-def may_link(shape: np.ndarray, other: np.ndarray, total: np.ndarray, percent: int) -> np.ndarray:
-    """Whether two sets of ``total`` tokens together can be alike: their shapes differ by no more than they may."""
-    apart = np.abs(shape.astype(np.int16) - other).sum(1)
-    return (100 + percent) * apart <= (100 - percent) * total
+def difference(shape: np.ndarray, other: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """By how much the shapes of two sets of ``total`` tokens together differ, as a part of that total."""
+    return np.abs(shape.astype(np.int16) - other).sum(1) / total
 
 
-def cross_pairs(members: DataFrame, percent: int) -> DataFrame:
+def may_link(unlike: np.ndarray, percent: int) -> np.ndarray:
+    """Whether two sets can be alike: their shapes differ by no more than they may."""
+    return unlike <= (100 - percent) / (100 + percent) + 1e-9
+
+
+def spanning_pairs(shape: np.ndarray, n: np.ndarray, component: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Places of the pairs with the most similar shapes that join as many components as may link.
+
+    A tree grows by the set nearest to it; one that can't link to it starts the next tree.
+    """
+    left, mate, least, pairs = np.arange(len(n)), np.full(len(n), -1), np.full(len(n), np.inf), []
+    while len(left):
+        at = least[left].argmin()
+        i = left[at]
+        if 0 <= least[i] < np.inf:
+            pairs.append((i, mate[i]))
+        left = np.delete(left, at)
+        unlike = difference(shape[left], shape[i], n[left] + n[i])
+        unlike[component[left] == component[i]] = -1  # joined before
+        closer = may_link(unlike, percent) & (unlike < least[left])
+        least[left[closer]], mate[left[closer]] = unlike[closer], i
+    return pairs
+
+
+def cross_pairs(members: DataFrame, percent: int, forest: bool = False) -> DataFrame:
     """Pairs (a, b) of a token's documents in different components whose shapes allow a link.
 
     ``members``: token, doc_id, component, n_shingles and shape. A token with
-    many documents is split into blocks, and every two blocks meet once.
+    many documents is split into blocks, and every two blocks meet once. With
+    ``forest``, only the pairs that may join all of them, fewer than documents.
     """
     blocks = members.groupBy("token").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
@@ -155,13 +179,16 @@ def cross_pairs(members: DataFrame, percent: int) -> DataFrame:
             return None
         shape = np.frombuffer(b"".join(table.column("shape").to_pylist()), np.uint8).reshape(-1, SHAPE)
         inner = table.column("low")[0].as_py() == table.column("high")[0].as_py()
-        found = []
-        for i in range(len(ids) - 1):
-            later = np.arange(i + 1, len(ids))
-            later = later[(component[later] != component[i]) & (inner | (own[later] != own[i]))]
-            near = later[may_link(shape[later], shape[i], n[later] + n[i], percent)]
-            found += [(min(ids[i], ids[j]), max(ids[i], ids[j])) for j in near]
-        return sp.batch([(int(a), int(b)) for a, b in found], "a long, b long")
+        if forest:
+            found = [(ids[i], ids[j]) for i, j in spanning_pairs(shape, n, component, percent)]
+        else:
+            found = []
+            for i in range(len(ids) - 1):
+                later = np.arange(i + 1, len(ids))
+                later = later[(component[later] != component[i]) & (inner | (own[later] != own[i]))]
+                near = later[may_link(difference(shape[later], shape[i], n[later] + n[i]), percent)]
+                found += [(ids[i], ids[j]) for j in near]
+        return sp.batch([(int(min(pair)), int(max(pair))) for pair in found], "a long, b long")
 
     def run(batches):
         """Rows come sorted by group; the last group of a batch may go on in the next."""
@@ -264,7 +291,7 @@ def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, weights: np.nd
             shapes = [np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SHAPE)
                       for c in ("shape_a", "shape_b")]
             total = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
-            yield batch.select(["a", "b", "n_a", "n_b"]).filter(pa.array(may_link(*shapes, total, percent)))
+            yield batch.select(["a", "b", "n_a", "n_b"]).filter(pa.array(may_link(difference(*shapes, total), percent)))
 
     near = saved(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(able, "a long, b long, n_a long, n_b long"),
                  "candidate-pairs")
@@ -345,22 +372,21 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
                           .dropDuplicates(["doc_id"]), ["doc_id"], buckets)
 
     links, found = None, None
-    for star in range(STARS + 1):
+    for step in ("first", "forest", "all"):
         grouped = tokens.withColumn("component", F.col("doc_id")) if found is None else tokens.join(
             found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
         # tokens that still meet in different components
-        turn = F.xxhash64("doc_id", F.lit(star)) if star else F.col("doc_id")
-        middle = F.min(F.struct(turn.alias("turn"), "doc_id", "component", "n_shingles"))
         open_ = (grouped.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                              middle.alias("hub")).where("low < high"))
-        if star < STARS:
+                                              F.min(F.struct("doc_id", "n_shingles")).alias("hub")).where("low < high"))
+        if step == "first":
             # sets of too different sizes can't be alike, so their shapes needn't move
             sizes = [F.col("n_shingles"), F.col("hub.n_shingles")]
-            able = (F.col("component") != F.col("hub.component")) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+            able = (F.col("doc_id") != F.col("hub.doc_id")) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
             pairs = grouped.join(open_, "token").where(able).select(
                 F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b"))
         else:
-            pairs = cross_pairs(grouped.drop("n_shingles").join(open_.select("token"), "token").join(shapes, "doc_id"), percent)
+            members = grouped.drop("n_shingles").join(open_.select("token"), "token").join(shapes, "doc_id")
+            pairs = cross_pairs(members, percent, forest=step == "forest")
         new = saved(verified(pairs.distinct(), shapes, texts, weights, size, percent), "verified-links")
         if found is not None and new.isEmpty():
             continue
