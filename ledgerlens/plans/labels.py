@@ -7,6 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.ledger import distinct_ledger
 from ledgerlens.operators import cashflow as cf
 from ledgerlens.operators import classify as c
 from ledgerlens.session import checkpoint_root, scratch_path
@@ -32,7 +33,7 @@ def label_by_keywords(spark: SparkSession, base: str, store: str | None = None)
     ledger = load(spark, base, "ledger")
     store = store or scratch_path(spark, "labelled-ledger")
     # computed once: the checkpoint feeds both the saved ledger and the result
-    relabelled = c.rule_labels(ledger, _rules(spark, base)).checkpoint()
+    relabelled = c.rule_labels(distinct_ledger(ledger), _rules(spark, base)).checkpoint()
     replace_statements(
         spark, relabelled.withColumn("category", F.coalesce("rule_label", "category"))
         .drop("rule_label"), store)
