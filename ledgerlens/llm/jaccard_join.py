@@ -34,6 +34,8 @@ SHAPE = 256
 # Documents of one token that are compared at once; more are compared block by block.
 BLOCK = 2048
 FILTER_BITS = 1 << 20
+# Documents of one token from which on the fewest joining pairs are tried first.
+MANY = 32
 
 PROFILE = "doc_id long, fine binary, " + ", ".join(f"first_{order} binary" for order in range(1, ORDERS))
 
@@ -377,14 +379,18 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
             found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
         # tokens that still meet in different components
         open_ = (grouped.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                              F.min(F.struct("doc_id", "n_shingles")).alias("hub")).where("low < high"))
+                                              F.min(F.struct("doc_id", "n_shingles")).alias("hub"),
+                                              F.count("*").alias("n")).where("low < high"))
         if step == "first":
             # sets of too different sizes can't be alike, so their shapes needn't move
             sizes = [F.col("n_shingles"), F.col("hub.n_shingles")]
             able = (F.col("doc_id") != F.col("hub.doc_id")) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
-            pairs = grouped.join(open_, "token").where(able).select(
+            pairs = grouped.join(open_.drop("n"), "token").where(able).select(
                 F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b"))
         else:
+            if step == "forest":
+                # few documents have few pairs, which the last step lists
+                open_ = open_.where(F.col("n") > MANY)
             members = grouped.drop("n_shingles").join(open_.select("token"), "token").join(shapes, "doc_id")
             pairs = cross_pairs(members, percent, forest=step == "forest")
         new = saved(verified(pairs.distinct(), shapes, texts, weights, size, percent), "verified-links")
