@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.session import scratch_path
-from ledgerlens.sources.tables import load
+from ledgerlens.sources.tables import load, table_pattern
 from ledgerlens.streaming import streams as st
 
 
@@ -30,7 +30,6 @@ def stream_supplier_months(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_keyword_labels(spark: SparkSession, base: str) -> DataFrame:
     sink = scratch_path(spark, "keyword-labels")
-    st.stream_keyword_labels(spark, base, load(spark, base, "category_rules"), sink,
-                             scratch_path(spark, "keyword-labels-ckpt"),
-                             name_glob="ledger.parquet")
+    st.stream_keyword_labels(spark, table_pattern(base, "ledger"), load(spark, base, "category_rules"), sink,
+                             scratch_path(spark, "keyword-labels-ckpt"))
     return spark.read.parquet(sink)

@@ -64,6 +64,18 @@ def test_stream_jobs_over_stored_tables(spark, sf_small):
         sf_small, st.STREAM_MONTHLY_FLOWS_SQL)
 
 
+def _as_folders(spark, base, folder, *names) -> str:
+    """The same tables, each stored as a folder of several files."""
+    for name in names:
+        load(spark, base, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_keyword_labels_of_a_table_stored_as_a_folder(spark, odd_dir, tmp_path):
+    base = _as_folders(spark, odd_dir, tmp_path, "ledger", "category_rules")
+    assert_matches(live.stream_keyword_labels(spark, base), odd_dir, c.LABEL_BY_KEYWORDS_SQL)
+
+
 def _land(root, rel, text, encoding="utf-8"):
     target = root / rel
     target.parent.mkdir(parents=True, exist_ok=True)
