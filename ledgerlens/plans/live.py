@@ -16,8 +16,7 @@ from ledgerlens.streaming import streams as st
 
 def stream_monthly_flows(spark: SparkSession, base: str) -> DataFrame:
     table = scratch_path(spark, "monthly-flows-table")
-    st.stream_monthly_flows(spark, base, table, scratch_path(spark, "monthly-flows-ckpt"),
-                            name_glob="ledger.parquet")
+    st.stream_monthly_flows(spark, table_pattern(base, "ledger"), table, scratch_path(spark, "monthly-flows-ckpt"))
     return st.read_current(spark, table)
 
 

@@ -76,6 +76,11 @@ def test_keyword_labels_of_a_table_stored_as_a_folder(spark, odd_dir, tmp_path):
     assert_matches(live.stream_keyword_labels(spark, base), odd_dir, c.LABEL_BY_KEYWORDS_SQL)
 
 
+def test_monthly_flows_of_a_table_stored_as_a_folder(spark, odd_dir, tmp_path):
+    base = _as_folders(spark, odd_dir, tmp_path, "ledger")
+    assert_matches(live.stream_monthly_flows(spark, base), odd_dir, st.STREAM_MONTHLY_FLOWS_SQL)
+
+
 def _land(root, rel, text, encoding="utf-8"):
     target = root / rel
     target.parent.mkdir(parents=True, exist_ok=True)
