@@ -22,8 +22,7 @@ def stream_monthly_flows(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_supplier_months(spark: SparkSession, base: str) -> DataFrame:
     table = scratch_path(spark, "supplier-months-table")
-    st.stream_supplier_months(spark, base, table, scratch_path(spark, "supplier-months-ckpt"),
-                              name_glob="invoices.parquet")
+    st.stream_supplier_months(spark, table_pattern(base, "invoices"), table, scratch_path(spark, "supplier-months-ckpt"))
     return st.read_current(spark, table)
 
 

@@ -81,6 +81,11 @@ def test_monthly_flows_of_a_table_stored_as_a_folder(spark, odd_dir, tmp_path):
     assert_matches(live.stream_monthly_flows(spark, base), odd_dir, st.STREAM_MONTHLY_FLOWS_SQL)
 
 
+def test_supplier_months_of_a_table_stored_as_a_folder(spark, odd_dir, tmp_path):
+    base = _as_folders(spark, odd_dir, tmp_path, "invoices")
+    assert_matches(live.stream_supplier_months(spark, base), odd_dir, st.STREAM_SUPPLIER_MONTHS_SQL)
+
+
 def _land(root, rel, text, encoding="utf-8"):
     target = root / rel
     target.parent.mkdir(parents=True, exist_ok=True)
