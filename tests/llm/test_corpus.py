@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ledgerlens.llm import (html_crf, jaccard_join, kd_sharding, knn_join, line_dedup, mixing, packing, quality,
+from ledgerlens.llm import (html_crf, jaccard_join, jobs, kd_sharding, knn_join, line_dedup, mixing, packing, quality,
                             repeated_passages, repeated_strings, spans)
 from ledgerlens.llm.labelled_pages import labelled_pages
 from ledgerlens.llm.staging import saved
@@ -340,3 +340,18 @@ def test_pipeline_stages_take_a_column_named_like_their_key(spark):
     lambda d: mixing.mix(d, {m: 0.8 for m in mixing.MARGINALS})])
 def test_empty_tables(empty, operator):
     assert operator(empty).count() == 0
+
+
+def uneven_sources(spark):
+    """Made-up texts: one source has four fifths of them, four others share the rest."""
+    rng = random.Random(21)
+    text = lambda: " ".join("".join(rng.choices("abcdef", k=5)) for _ in range(40))
+    rows = [(i, text(), "en", "big" if i % 5 else f"small{i // 5 % 4}") for i in range(4000)]
+    return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+
+
+def test_stored_documents_are_rebalanced_without_shrinking(spark, tmp_path):
+    uneven_sources(spark).write.parquet(f"{tmp_path}/documents.parquet")
+    copies = {r.source: r.n for r in jobs.mix_documents(spark, str(tmp_path)).groupBy("source").agg(F.sum("copies").alias("n")).collect()}
+    assert sum(copies.values()) == pytest.approx(4000, rel=0.05)
+    assert copies["big"] / sum(copies.values()) == pytest.approx(0.8**0.7 / (0.8**0.7 + 4 * 0.05**0.7), abs=0.03)
