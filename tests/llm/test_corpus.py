@@ -355,3 +355,10 @@ def test_stored_documents_are_rebalanced_without_shrinking(spark, tmp_path):
     copies = {r.source: r.n for r in jobs.mix_documents(spark, str(tmp_path)).groupBy("source").agg(F.sum("copies").alias("n")).collect()}
     assert sum(copies.values()) == pytest.approx(4000, rel=0.05)
     assert copies["big"] / sum(copies.values()) == pytest.approx(0.8**0.7 / (0.8**0.7 + 4 * 0.05**0.7), abs=0.03)
+
+
+def test_mixing_stage_rebalances_without_shrinking(spark):
+    mixed = corpus_pipeline.mix_sources(spark, uneven_sources(spark), "")
+    taken = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
+    assert sum(taken.values()) == pytest.approx(4000, rel=0.05)
+    assert taken["big"] / sum(taken.values()) == pytest.approx(0.8**0.7 / (0.8**0.7 + 4 * 0.05**0.7), abs=0.03)
