@@ -2,33 +2,45 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A ledger position: a statement and its 1-based row number. The store may
 # hold a position more than once; the copies are identical.
 POSITION = ["statement_id", "row_no"]
+# Marks the row number of a ledger without repeated positions; Parquet files keep the mark.
+ONCE = "one_row_per_position"
+
+
+def without_repeats(ledger: DataFrame) -> DataFrame:
+    """Mark a ledger that holds each position once, so that reports needn't move its rows to remove repeats."""
+    return ledger.withMetadata("row_no", {ONCE: True})
 
 
-def distinct_ledger(ledger: DataFrame, *columns: str, by_statement: bool = False) -> DataFrame:
+def distinct_ledger(ledger: DataFrame, *columns: str, by_statement: bool = False,
+                    together: Sequence[str] = POSITION) -> DataFrame:
     """One row per ledger position, keeping ``columns`` (all columns when none are named).
 
     The stored ledger repeats a position only as exact copies, so dropping
     repeated rows of the chosen columns is the same as keeping one row per
     position. Projecting first keeps the Parquet scan to those columns, and
-    a plain ``distinct`` runs as a hash aggregate with map-side combining
-    (a key-only de-duplication would need a sort-based aggregate).
+    a plain ``distinct`` runs as a hash aggregate (a key-only de-duplication
+    would need a sort-based one).
 
-    With ``by_statement`` the rows are first hash-partitioned by
-    ``statement_id``; that partitioning also satisfies the de-duplication,
-    so a following window or aggregate per statement needs no second
-    shuffle.
+    Rows are first hash-partitioned by the columns in ``together``: few rows
+    repeat, so a task that combined them before would hold most of its file in
+    memory for nothing. A following window or aggregate by these columns needs
+    no second shuffle. ``by_statement`` stands for ``statement_id`` alone. A
+    ledger marked by ``without_repeats`` stays as it is.
     """
     if columns:
         ledger = ledger.select(*dict.fromkeys([*POSITION, *columns]))
-    if by_statement:
-        ledger = ledger.repartition("statement_id")
-    return ledger.distinct()
+    once = ledger.schema["row_no"].metadata.get(ONCE)
+    if by_statement or not once:
+        ledger = ledger.repartition(*(["statement_id"] if by_statement else together))
+    return ledger if once else ledger.distinct()
 
 
 def year_of(c) -> Column:

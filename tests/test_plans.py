@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerlens.functions.ledger import distinct_ledger
 from ledgerlens.plans import cash, checks, intake, labels, store, supply, utility
+from ledgerlens.sources.tables import load
 
 LAZY_JOBS = [
     cash.ledger_with_periods, cash.daily_positions, cash.consolidated_positions,
@@ -68,3 +70,12 @@ def test_year_totals_reuse_the_ranked_rows_shuffle(spark, sf_small):
     final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     # the raw rows are de-duplicated once; the totals read the same shuffle output
     assert "ReusedExchange" in final
+
+
+def _tree(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_repeats_are_not_looked_for_within_a_file(spark, sf_small):
+    tree = _tree(distinct_ledger(load(spark, sf_small, "ledger")))
+    assert "Aggregate" in tree and "Aggregate" not in tree.split("Exchange", 1)[1]
