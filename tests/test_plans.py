@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlens.functions.ledger import distinct_ledger
+from ledgerlens.functions.ledger import distinct_ledger, without_repeats
 from ledgerlens.plans import cash, checks, intake, labels, store, supply, utility
 from ledgerlens.sources.tables import load
 
@@ -79,3 +79,8 @@ def _tree(df) -> str:
 def test_repeats_are_not_looked_for_within_a_file(spark, sf_small):
     tree = _tree(distinct_ledger(load(spark, sf_small, "ledger")))
     assert "Aggregate" in tree and "Aggregate" not in tree.split("Exchange", 1)[1]
+
+
+def test_a_ledger_without_repeats_stays_where_it_is(spark, sf_small):
+    once = without_repeats(load(spark, sf_small, "ledger"))
+    assert "Exchange" not in _tree(distinct_ledger(once.where("inflow > 0"), "memo"))
