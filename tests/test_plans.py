@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerlens.functions.ledger import distinct_ledger, without_repeats
+from ledgerlens.operators import accounts
 from ledgerlens.plans import cash, checks, intake, labels, store, supply, utility
 from ledgerlens.sources.tables import load
 
@@ -84,3 +85,7 @@ def test_repeats_are_not_looked_for_within_a_file(spark, sf_small):
 def test_a_ledger_without_repeats_stays_where_it_is(spark, sf_small):
     once = without_repeats(load(spark, sf_small, "ledger"))
     assert "Exchange" not in _tree(distinct_ledger(once.where("inflow > 0"), "memo"))
+
+
+def test_merging_statements_moves_their_rows_once(spark, sf_small):
+    assert _tree(accounts.merged_account_ledger(load(spark, sf_small, "ledger"))).count("Exchange") == 1
