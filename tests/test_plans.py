@@ -89,3 +89,9 @@ def test_a_ledger_without_repeats_stays_where_it_is(spark, sf_small):
 
 def test_merging_statements_moves_their_rows_once(spark, sf_small):
     assert _tree(accounts.merged_account_ledger(load(spark, sf_small, "ledger"))).count("Exchange") == 1
+
+
+def test_comparing_statements_moves_their_rows_by_day(spark, sf_small):
+    tree = _tree(accounts.overlap_conflicts(load(spark, sf_small, "ledger"), load(spark, sf_small, "statements")))
+    keys = [line.split("hashpartitioning(")[1] for line in tree.splitlines() if "hashpartitioning(" in line]
+    assert keys and not any("row_no" in k for k in keys)
