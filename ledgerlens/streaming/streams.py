@@ -100,9 +100,8 @@ def keyword_label_stream(ledger_stream: DataFrame, rules: DataFrame) -> DataFram
     batch labelling, so each micro-batch is labelled without a join.
     """
     rows = ledger_stream.dropDuplicates(["statement_id", "row_no"])
-    label = c.rule_label_column(c.rule_list(rules))
-    return rows.select("company", "batch_id", "statement_id", "row_no", label.alias("rule_label"),
-                       F.coalesce(label, F.col("category")).alias("category"))
+    return c.rule_labels(rows, rules).select("company", "batch_id", "statement_id", "row_no", "rule_label",
+                                             F.coalesce("rule_label", "category").alias("category"))
 
 
 def stream_keyword_labels(spark: SparkSession, source: str, category_rules: DataFrame, sink: str,
