@@ -199,3 +199,23 @@ def test_aliases_in_file_names_equal_a_search_for_each(spark):
     got = n.alias_in_name(spark.createDataFrame([(x,) for x in [*names, "ab", None]], "file_name string"),
                           spark.createDataFrame(aliases, "alias string, priority int"))
     assert sorted(map(tuple, got.collect())) == sorted(best.items())
+
+
+def test_only_cells_that_are_headers_leave_their_rows(spark, capsys):
+    """A rule's header is looked for in whole rows; other cells aren't moved or sorted one by one."""
+    rules = spark.createDataFrame(
+        [("c", "f-s", "memo", "Note", 1), ("c", "f-s", "memo", "Text", 2), ("c", "f-s", "balance", "Rest", 1),
+         ("c", "f-s", "inflow", "none", 1), ("d", "f-s", "memo", "Text", 1)],
+        "company string, rule_name string, target_column string, source_header string, version long")
+    cells = spark.createDataFrame(
+        [("c", "x", "f", "s", 1, ["Text", None, "Text", "text"], None), ("c", "x", "f", "s", 2, ["Text", "Note"], None),
+         ("c", "x", "f", "other", 1, ["Rest"], None)],
+        "company string, statement_id string, file string, sheet string, row_no long, cells array<string>, error string")
+    current = n.upsert_mapping_rules(rules, cells)
+    assert {(r.company, r.target_column, r.source_header, r.header_found) for r in current.collect()} == {
+        ("c", "memo", "Text", True), ("c", "balance", "Rest", False), ("c", "inflow", "none", True),
+        ("d", "memo", "Text", False)}
+    assert current.count() == 4
+    current.explain(True)
+    optimised = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert "Join" in optimised.split("Generate", 1)[1]
