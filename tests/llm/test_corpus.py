@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -17,6 +18,7 @@ from ledgerlens.llm import (html_crf, jaccard_join, jobs, kd_sharding, knn_join,
                             repeated_passages, repeated_strings, spans)
 from ledgerlens.llm.labelled_pages import labelled_pages
 from ledgerlens.llm.staging import saved
+from ledgerlens.session import checkpoint_root
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, bucket int, task int, size long"
@@ -321,6 +323,19 @@ def test_nearest_among_mostly_missing_vectors(spark):
     assert [(r.query_id, r["rank"], r.vec_id) for r in knn_join.top_k(rows, F.col("vec_id") == 0).orderBy("rank").collect()] == [(0, 1, 7), (0, 2, 2999)]
 
 
+def test_judging_writes_no_second_copy_of_the_texts(spark, tmp_path):
+    """Bytes that the stage leaves in the scratch folder beside its output; texts made up for the test."""
+    rng = random.Random(17)
+    rows = [(i, " ".join("".join(rng.choices("abcdefghijklmnop", k=9)) for _ in range(400)), "en", "a") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    written = lambda folder: sum(f.stat().st_size for f in Path(folder).rglob("*") if f.is_file())
+    scratch = checkpoint_root(spark).removeprefix("file:")
+    before = written(scratch)
+    corpus_pipeline.keep_good(spark, docs, "").write.parquet(f"{tmp_path}/good")
+    assert spark.read.parquet(f"{tmp_path}/good").count() == 400
+    assert written(scratch) - before < written(tmp_path) / 4
+
+
 def test_pipeline_stages_take_a_column_named_like_their_key(spark):
     """Good texts made up for the test; a line that all share goes from rows without a doc_id, too."""
     rng, line = random.Random(3), "A line of more than forty letters that all of them share."
