@@ -11,7 +11,7 @@ from ledgerlens.functions.ledger import distinct_ledger
 from ledgerlens.operators import cashflow as cf
 from ledgerlens.operators import classify as c
 from ledgerlens.session import checkpoint_root, scratch_path
-from ledgerlens.sources.sinks import replace_statements
+from ledgerlens.sources.sinks import save_statements
 from ledgerlens.sources.tables import load
 
 
@@ -34,7 +34,7 @@ def label_by_keywords(spark: SparkSession, base: str, store: str | None = None)
     store = store or scratch_path(spark, "labelled-ledger")
     # computed once: the checkpoint feeds both the saved ledger and the result
     relabelled = c.rule_labels(distinct_ledger(ledger), _rules(spark, base)).checkpoint()
-    replace_statements(
+    save_statements(
         spark, relabelled.withColumn("category", F.coalesce("rule_label", "category"))
         .drop("rule_label"), store)
     return relabelled.select("company", "batch_id", "statement_id", "row_no", "rule_label",

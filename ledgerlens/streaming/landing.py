@@ -19,7 +19,7 @@ from ledgerlens.operators.ingest import ingest
 from ledgerlens.schemas import STATEMENTS
 from ledgerlens.sources import files as fl
 from ledgerlens.sources.changes import merge_updates, read_current
-from ledgerlens.sources.sinks import replace_statements
+from ledgerlens.sources.sinks import save_statements
 from ledgerlens.sources.workbooks import read_workbook_cells
 
 # Statement exports as landed carry no time, type or counterparty-account
@@ -103,7 +103,7 @@ def ingest_landed_batch(spark: SparkSession, files: DataFrame, batch_id: int, st
         parts = ingest(sheets, mapping_rules, aliases, file_name_metadata(sheets),
                        LANDING_REQUIRED_COLUMNS, LANDING_REQUIRED_METADATA, stored_wins=True,
                        sheet_info=None if sheet_info is None else entered_for_files(sheets, sheet_info))
-        replace_statements(spark, parts["ledger"], store, sent=parts["statements"])
+        save_statements(spark, parts["ledger"], store, sent=parts["statements"])
         status = parts["status"].select(
             "statement_id", "company", "batch_id", "file", "status",
             F.concat_ws(",", "unmapped_columns").alias("unmapped_columns"),

@@ -245,3 +245,13 @@ def test_csv_export_keeps_line_breaks(spark, odd_dir, tmp_path):
     ledger = load(spark, odd_dir, "ledger").limit(3).withColumn("memo", F.lit("one\ntwo"))
     sinks.export_batch(ledger, str(tmp_path / "out"), "csv")
     assert [r.memo for r in sinks.read_export(spark, str(tmp_path / "out"), "csv").collect()] == ["one\ntwo"] * 3
+
+
+def test_a_save_does_not_list_the_stored_rows_again(spark, tmp_path, monkeypatch):
+    """A first save has no earlier rows to read, so it never opens the partitions one by one."""
+    store = str(tmp_path / "store")
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks, "_current_rows", lambda *_: pytest.fail("stored rows were listed"))
+        listed = sinks.save_statements(spark, _ledger(spark, FIRST), store)
+    assert {r.statement_id for r in listed.collect()} == {row[1] for row in FIRST}
+    assert _saved(spark, store) == sorted(FIRST)
