@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,6 +97,19 @@ def test_repeated_strings(docs, group_size):
         assert gone[i] == {a for a in range(len(b) - size + 1) if windows[b[a: a + size]] > 1}, i
 
 
+def test_sampling_suffixes_takes_little_memory():
+    """Peak memory follows the bytes read at once, for many short texts and for a long one."""
+    words = np.random.default_rng(3).integers(97, 123, 6 << 20, dtype=np.uint8).tobytes().decode()
+    for texts in ([words[a: a + 2000] for a in range(0, len(words), 2000)], [words]):
+        column = pa.array(texts)
+        tracemalloc.start()
+        for data, bounds, _, _ in repeated_strings._stretches(column, 400):
+            repeated_strings.sampled(data, bounds, 400, 160)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 100 << 20
+
+
 def test_repeated_strings_are_cut(spark):
     shared = "é" * 120
     rows = spark.createDataFrame([(1, "x" + shared), (2, shared + "y"), (3, None)], "doc_id long, text string")
