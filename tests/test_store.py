@@ -221,6 +221,23 @@ def test_a_save_reads_and_writes_touched_partitions_only(spark, tmp_path):
     assert {s for s in after if after[s] != before[s]} == {"s3"}
 
 
+@pytest.mark.parametrize("most, joins", [(500_000, 0), (1, 1)])
+def test_stored_rows_meet_the_sent_statements_without_moving(spark, tmp_path, monkeypatch, most, joins):
+    """Whatever Spark takes the delivery's size for; only a longer list of statements is joined by moving rows."""
+    store, plans, by_partition = str(tmp_path / "store"), [], sinks._by_partition
+    monkeypatch.setattr(sinks, "BROADCAST_IDS", most)
+    monkeypatch.setattr(sinks, "_by_partition", lambda rows: plans.append(
+        rows._jdf.queryExecution().executedPlan().toString()) or by_partition(rows))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sinks.save_statements(spark, _ledger(spark, FIRST), store)
+        sinks.save_statements(spark, _ledger(spark, [("b", "s3", 1, "new"), ("c", "s4", 1, "new")]), store)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plans[1].count("SortMergeJoin") == joins
+    assert _saved(spark, store) == sorted([*FIRST[:2], ("b", "s3", 1, "new"), ("c", "s4", 1, "new")])
+
+
 def test_resent_sheet_whose_rows_are_all_rejected(spark, sf_small, tmp_path):
     """Its dates are made unreadable for the second delivery."""
     tables = {n: load(spark, sf_small, n) for n in ("sheet_cells", "mapping_rules", "company_aliases", "statements", "sheet_info")}
