@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerlens.functions import ledger as rows_of
 from ledgerlens.functions.ledger import distinct_ledger, without_repeats
 from ledgerlens.operators import accounts
 from ledgerlens.plans import cash, checks, intake, labels, store, supply, utility
@@ -82,6 +83,15 @@ def test_repeats_are_not_looked_for_within_a_file(spark, sf_small):
     assert "Aggregate" in tree and "Aggregate" not in tree.split("Exchange", 1)[1]
 
 
+def test_whole_rows_of_a_large_ledger_go_to_more_tasks(spark, sf_small, monkeypatch):
+    ledger = load(spark, sf_small, "ledger")
+    monkeypatch.setattr(rows_of, "ROWS_PER_TASK", 50)
+    tasks = -(-ledger.count() // 50)
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    found = distinct_ledger(ledger)
+    assert f", {tasks})" in _tree(found) and found.count() == ledger.distinct().count()
+
+
 def test_a_ledger_without_repeats_stays_where_it_is(spark, sf_small):
     once = without_repeats(load(spark, sf_small, "ledger"))
     assert "Exchange" not in _tree(distinct_ledger(once.where("inflow > 0"), "memo"))
